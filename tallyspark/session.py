@@ -33,3 +33,19 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     spark.conf.set("spark.checkpoint.dir", fallback)
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
+
+
+def materialize(df):
+    """Cut a reused intermediate result's lineage.
+
+    With a checkpoint folder configured (the cluster's shared, reliable
+    storage) the result is checkpointed there, so later stages survive
+    executor loss without recomputing it; otherwise it is cached.
+    """
+    spark = df.sparkSession
+    folder = checkpoint_dir(spark)
+    if folder:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(folder)
+        return df.checkpoint(eager=True)
+    return df.cache()

@@ -210,3 +210,4 @@ def store_key(c) -> Column:
     """
     k = F.regexp_extract(clean_number_key(c), r"(\d+)", 1)
     return F.when(k == "", None).otherwise(k)
+RATE_TYPE = "decimal(9,6)"

@@ -47,7 +47,7 @@ def store_days(stores: DataFrame, window: ScanWindow) -> DataFrame:
         window.dates("snapshot_date") & F.col("store_number").isNotNull() & (F.col("store_number") != "")
     )
     return listed.groupBy(F.col("snapshot_date").alias("business_date"), "store_number").agg(
-        F.min_by("store_id", "line_no").alias("store_id")
+        F.min_by("store_id", "line_no").alias("store_id"), F.min_by("state", "line_no").alias("state")
     )
 
 
@@ -180,8 +180,11 @@ class Attribution:
     flags, attributed lines and paid tenders from here.
     """
 
-    def __init__(self, tickets: DataFrame, lines: DataFrame, payments: DataFrame, window: ScanWindow):
+    def __init__(
+        self, tickets: DataFrame, lines: DataFrame, payments: DataFrame, window: ScanWindow, drop_stale: bool = True
+    ):
         self.window = window
+        self.drop_stale = drop_stale
         self.payments = payments.where(window.snapshots())
         self.tickets = tickets.where(window.snapshots())
         self.lines_raw = lines.where(window.snapshots())
@@ -189,14 +192,16 @@ class Attribution:
         self.refunded = refunded_on_own_date(self.tickets)
 
     def ticket_copies(self) -> DataFrame:
-        return drop_stale_tickets(attribute(self.tickets, self.pairs, TICKET_VALUES), self.refunded)
+        copies = attribute(self.tickets, self.pairs, TICKET_VALUES)
+        return drop_stale_tickets(copies, self.refunded) if self.drop_stale else copies
 
     def flags(self) -> DataFrame:
         return flags_from_copies(self.ticket_copies())
 
     def attributed_lines(self) -> DataFrame:
-        """Attributed summary lines, stale refund copies removed."""
-        return drop_stale_lines(attribute(self.lines_raw, self.pairs, LINE_VALUES), self.refunded)
+        """Attributed summary lines, stale refund copies removed unless kept."""
+        lines = attribute(self.lines_raw, self.pairs, LINE_VALUES)
+        return drop_stale_lines(lines, self.refunded) if self.drop_stale else lines
 
     def sales_attribution(self) -> DataFrame:
         """Attributed lines before stale copies are removed."""

@@ -222,11 +222,12 @@ def non_zero(ledger: DataFrame) -> DataFrame:
 class Ledger:
     """Ledger pieces for one scan window over cleaned POS tables."""
 
-    def __init__(self, tables, window: ScanWindow):
+    def __init__(self, tables, window: ScanWindow, drop_stale: bool = True):
         self.window = window
         self.tables = tables
-        self.attr = A.Attribution(tables.tickets(), tables.lines(), tables.payments(), window)
-        self.days = A.store_days(tables.stores(), window)
+        self.attr = A.Attribution(tables.tickets(), tables.lines(), tables.payments(), window, drop_stale)
+        self.days_with_state = A.store_days(tables.stores(), window)
+        self.days = self.days_with_state.drop("state")
 
     def flags(self) -> DataFrame:
         return self.attr.flags()
@@ -272,3 +273,37 @@ def _pick(rules: list, categories) -> list:
         return rules
     wanted = set(categories)
     return [r for r in rules if r.category in wanted]
+
+
+# The ledger's categories in the order the ledger lists them for a store-day.
+LEDGER_CATEGORIES = [
+    "Subject to Tax",
+    "Non-Taxable Sales",
+    "3rd Party Tax Exempt",
+    "Tax Exempt",
+    "Register Audit",
+    "Sales Tax",
+    "In-Store Credit Card",
+    "Payout",
+    "Online Credit card",
+    "Online Gift Card",
+    "Online Credit Card Tips",
+    "In-Store Credit Card Tips",
+    "Online Gift Card Tips",
+    "Gift Card",
+    "Gift Card Sold",
+    "3rd Party - UberEats",
+    "3rd Party - DoorDash",
+    "3rd Party - GrubHub",
+    "3rd Party - EZ Cater",
+    "House Account",
+    "Donation",
+    "Payin",
+    "Cash Over/Short Adjustment",
+    "Discarded CC",
+]
+
+# Category that vendor reports carry for the register adjustment; it has no
+# ledger rule of its own and is listed after the ledger's categories.
+REGISTER_ADJUSTMENT = "Register Audit Adjustment"
+CANONICAL_CATEGORIES = LEDGER_CATEGORIES + [REGISTER_ADJUSTMENT]

@@ -307,3 +307,97 @@ LEDGER_CATEGORIES = [
 # ledger rule of its own and is listed after the ledger's categories.
 REGISTER_ADJUSTMENT = "Register Audit Adjustment"
 CANONICAL_CATEGORIES = LEDGER_CATEGORIES + [REGISTER_ADJUSTMENT]
+
+
+TRAIL_COLUMNS = ["source", "snapshot_date", "line_no", "business_date", "store_number", "category", "side", "contribution"]
+
+
+class LedgerTrail:
+    """The audit trail: every source row behind every ledger cell, from the same rules."""
+
+    def __init__(self, ledger: "Ledger"):
+        self.led = ledger
+
+    def _trail(self, rows: DataFrame, rules: list, source: str) -> DataFrame:
+        ex = explode_rules(rows, rules)
+        return ex.join(self.led.days, ["business_date", "store_id"]).select(
+            F.lit(source).alias("source"), "snapshot_date", "line_no", "business_date", "store_number", "category", "side",
+            "contribution",
+        )
+
+    def rows(self) -> DataFrame:
+        led = self.led
+        lines = self._trail(led.attr.flagged_lines(), line_rules(), "pos_ticket_lines")
+        tenders = self._trail(led.tenders(), tender_rules(), "pos_payments")
+        drawer = self._trail(mark_drawer(led.drawer_events()), drawer_rules(), "pos_drawer")
+        audits = led.drawer_events().where((_c("type_name") == "Register Audit") & ~F.coalesce(_c("status") == "Void", F.lit(False)))
+        chosen = audits.groupBy("business_date", "store_id").agg(
+            F.max_by(F.struct("snapshot_date", "line_no", "amount"), F.struct("snapshot_date", "line_no")).alias("c")
+        ).join(led.days, ["business_date", "store_id"]).select(
+            F.lit("pos_drawer").alias("source"), "c.snapshot_date", "c.line_no", "business_date", "store_number",
+            F.lit("Register Audit").alias("category"), F.lit(DEBIT).alias("side"), F.col("c.amount").alias("contribution"),
+        )
+        journal = journal_over_short(led.tables.journal().where(led.window.dates("snapshot_date"))).where(~_c("cancelled"))
+        last = journal.groupBy(_c("snapshot_date").alias("business_date"), "store_number").agg(
+            F.max_by(F.struct("snapshot_date", "line_no", "over_short"), "line_no").alias("c")
+        ).join(led.days.select("business_date", "store_number"), ["business_date", "store_number"]).select(
+            F.lit("pos_journal").alias("source"), "c.snapshot_date", "c.line_no", "business_date", "store_number",
+            F.lit("Cash Over/Short Adjustment").alias("category"), F.lit(SIGNED).alias("side"),
+            F.col("c.over_short").cast(MONEY).alias("contribution"),
+        )
+        trail = lines.unionByName(tenders).unionByName(drawer).unionByName(chosen).unionByName(last)
+        return resolve_signed_sides(trail)
+
+
+def resolve_signed_sides(trail: DataFrame) -> DataFrame:
+    """Give rows of signed categories the side where their store-day total posts."""
+    cell = Window.partitionBy("business_date", "store_number", "category")
+    total = F.sum("contribution").over(cell)
+    side = F.when(_c("side") == SIGNED, F.when(total < 0, F.lit(DEBIT)).otherwise(F.lit(CREDIT))).otherwise(_c("side"))
+    # A signed category posting as a debit shows the absolute value, so each row flips sign.
+    contribution = F.when((_c("side") == SIGNED) & (total < 0), -_c("contribution")).otherwise(_c("contribution"))
+    return trail.select(
+        "source", "snapshot_date", "line_no", "business_date", "store_number", "category",
+        side.alias("side"), contribution.cast(MONEY).alias("contribution"),
+    )
+
+
+def trail_consistency(ledger: DataFrame, trail: DataFrame) -> DataFrame:
+    """Per store-day and category, ledger amounts against the trail's sums."""
+    keys = ["business_date", "store_number", "category"]
+    t = trail.groupBy(*keys).agg(
+        F.sum(F.when(_c("side") == DEBIT, _c("contribution"))).alias("trail_debit"),
+        F.sum(F.when(_c("side") == CREDIT, _c("contribution"))).alias("trail_credit"),
+    )
+    j = ledger.select(*keys, _c("debit").alias("ledger_debit"), _c("credit").alias("ledger_credit")).join(t, keys, "full")
+    zero = F.lit(0).cast(MONEY)
+    v = {k: F.coalesce(_c(k), zero).cast(MONEY) for k in ("ledger_debit", "ledger_credit", "trail_debit", "trail_credit")}
+    return j.select(
+        *keys, *[x.alias(k) for k, x in v.items()],
+        (v["ledger_debit"] + v["ledger_credit"] - v["trail_debit"] - v["trail_credit"]).cast(MONEY).alias("difference"),
+    )
+
+
+def trial_balance(ledger: DataFrame, drawer: DataFrame, days: DataFrame) -> DataFrame:
+    """Posted ledger rows, an online subtotal, unposted bank deposits and balancing totals."""
+    keys = ["business_date", "store_number"]
+    zero = F.lit(0).cast(MONEY)
+    posted = ledger.select(*keys, _c("category").alias("line"), "debit", "credit", F.lit(True).alias("posted"))
+    online = ledger.where(_c("category").isin("Online Credit card", "Online Gift Card")).groupBy(*keys).agg(
+        F.sum("debit").cast(MONEY).alias("debit")
+    ).select(*keys, F.lit("Online Credit Card").alias("line"), "debit", zero.alias("credit"), F.lit(False).alias("posted"))
+    deposits = drawer.where((_c("type_name") == "Bank Deposit") & (_c("status") == "Inserted")).groupBy("business_date", "store_id").agg(
+        F.sum("amount").cast(MONEY).alias("debit")
+    ).join(days, ["business_date", "store_id"]).select(
+        *keys, F.lit("Bank Deposit").alias("line"), "debit", zero.alias("credit"), F.lit(False).alias("posted")
+    )
+    present = ledger.select(*keys).distinct()
+    extra = online.unionByName(deposits.join(present, keys, "left_semi")).where(_c("debit") != 0)
+    totals = ledger.groupBy(*keys).agg(F.sum("debit").alias("d"), F.sum("credit").alias("c")).select(
+        *keys, F.lit("Total").alias("line"), F.coalesce("d", zero).cast(MONEY).alias("debit"),
+        F.coalesce("c", zero).cast(MONEY).alias("credit"), F.lit(False).alias("posted"),
+    )
+    out = posted.withColumn("difference", F.lit(None).cast(MONEY)).unionByName(
+        extra.withColumn("difference", F.lit(None).cast(MONEY))
+    ).unionByName(totals.withColumn("difference", (_c("debit") - _c("credit")).cast(MONEY)))
+    return out

@@ -184,3 +184,86 @@ def cash_over_short(spark: SparkSession, root: str, start=DEFAULT_START, end=DEF
 def daily_sales_ledger(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """All 24 ledger categories of every store-day in long form."""
     return _ledger(spark, root, start, end).daily()
+
+
+# Trails, controls and the trial balance ---------------------------------------
+
+
+def audit_evidence_export(spark: SparkSession, root: str) -> DataFrame:
+    """Every source row behind every ledger cell, with its signed contribution."""
+    return L.LedgerTrail(_ledger(spark, root)).rows()
+
+
+def write_evidence(trail: DataFrame, path: str) -> None:
+    """Store the trail by category and business date, sorted by store within files."""
+    (
+        trail.repartition("category", "business_date")
+        .sortWithinPartitions("store_number", "source", "snapshot_date", "line_no")
+        .write.mode("overwrite").partitionBy("category", "business_date").parquet(path)
+    )
+
+
+def ledger_trail_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Control that the audit trail adds up to the ledger for every cell."""
+    led = _ledger(spark, root)
+    return L.trail_consistency(led.daily(), L.LedgerTrail(led).rows())
+
+
+def trial_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Per store-day ledger with an online subtotal, bank deposits and totals."""
+    led = _ledger(spark, root)
+    return L.trial_balance(led.daily(), led.drawer_events(), led.days)
+
+
+def coverage_gaps(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Expected store-days that produced no ledger, with the reason."""
+    led = _ledger(spark, root, start, end)
+    stores = PosTables(spark, root).stores()
+    numbers = stores.where(F.coalesce(F.col("store_number"), F.lit("")) != "").select("store_number").distinct()
+    # Expected pairs: every listed number on every date of the range.  The
+    # numbers are expanded with a sequence of the range's dates, so no join
+    # is needed and the result grows with stores times days only.
+    expected = numbers.select(
+        "store_number", F.explode(F.sequence(F.lit(led.window.start), F.lit(led.window.end))).alias("business_date")
+    )
+    have = led.daily().select("business_date", "store_number").distinct()
+    gaps = expected.join(have, ["business_date", "store_number"], "left_anti")
+    snap = stores.select(F.col("snapshot_date").alias("business_date")).distinct().withColumn("has_snapshot", F.lit(True))
+    listed = led.days.withColumn("listed", F.lit(True))
+    flags = led.flags().select("business_date", "store_id").distinct().withColumn("has_sales", F.lit(True))
+    drawer = led.drawer_events().select("business_date", "store_id").distinct().withColumn("has_drawer", F.lit(True))
+    j = gaps.join(snap, "business_date", "left").join(listed, ["business_date", "store_number"], "left")
+    j = j.join(flags, ["business_date", "store_id"], "left").join(drawer, ["business_date", "store_id"], "left")
+    reason = (
+        F.when(F.col("has_snapshot").isNull(), "no snapshot")
+        .when(F.col("listed").isNull(), "store not listed")
+        .when(F.col("has_sales").isNull() & F.col("has_drawer").isNull(), "no sales context")
+        .otherwise("all zero")
+    )
+    return j.select("business_date", "store_number", reason.alias("reason"))
+
+
+def late_delivery_impact(spark: SparkSession, root: str, start="2026-03-01", end="2026-03-21", cutoff="2026-03-22") -> DataFrame:
+    """Ledger cells that later snapshots changed: as of a cut-off against all snapshots."""
+    from tallyspark.sources.pos import as_date
+
+    window = ledger_window(start, end)
+    early_tables = PosTables(spark, root, window)
+    cut = as_date(cutoff)
+
+    class _Cut(PosTables):
+        def raw(self, name):
+            return super().raw(name).where(F.col("snapshot_date") <= F.lit(cut))
+
+    early = L.Ledger(_Cut(spark, root, window), window).daily()
+    final = L.Ledger(early_tables, window).daily()
+    keys = ["business_date", "store_number", "category"]
+    zero = F.lit(0).cast("decimal(18,2)")
+    j = early.select(*keys, F.col("debit").alias("early_debit"), F.col("credit").alias("early_credit")).join(
+        final.select(*keys, F.col("debit").alias("final_debit"), F.col("credit").alias("final_credit")), keys, "full"
+    )
+    v = {k: F.coalesce(F.col(k), zero) for k in ("early_debit", "early_credit", "final_debit", "final_credit")}
+    return j.select(
+        *keys, *[x.alias(k) for k, x in v.items()],
+        (v["final_debit"] + v["final_credit"] - v["early_debit"] - v["early_credit"]).cast("decimal(18,2)").alias("change"),
+    ).where((F.col("early_debit") != F.col("final_debit")) | (F.col("early_credit") != F.col("final_credit")))

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from tallyspark.functions.parse import MONEY
 from tallyspark.operators import ledger as L
 
-ZERO = F.lit(0).cast(MONEY)
+
+def _zero() -> Column:
+    return F.lit(0).cast(MONEY)
 
 
 def settlement_date_mismatches(tickets: DataFrame, payments: DataFrame) -> DataFrame:
@@ -135,9 +137,9 @@ def gift_sale_audit(flags, tenders, flagged_lines, days) -> DataFrame:
     per = _gift_ticket_sums(flags, tenders, flagged_lines).join(days, ["business_date", "store_id"])
     g = per.groupBy("business_date", "store_number").agg(
         F.count_distinct("ticket_number").alias("gift_tickets"),
-        F.coalesce(F.sum("tender_total"), ZERO).cast(MONEY).alias("tender_total"),
-        F.coalesce(F.sum("summary"), ZERO).cast(MONEY).alias("line_total"),
-        F.coalesce(F.sum("card_paid"), ZERO).cast(MONEY).alias("card_paid"),
+        F.coalesce(F.sum("tender_total"), _zero()).cast(MONEY).alias("tender_total"),
+        F.coalesce(F.sum("summary"), _zero()).cast(MONEY).alias("line_total"),
+        F.coalesce(F.sum("card_paid"), _zero()).cast(MONEY).alias("card_paid"),
     )
     return g.withColumn("difference", (F.col("tender_total") - F.col("line_total")).cast(MONEY))
 
@@ -145,7 +147,7 @@ def gift_sale_audit(flags, tenders, flagged_lines, days) -> DataFrame:
 def join_fanout(flags, tenders, flagged_lines, days) -> DataFrame:
     """Per gift-sale ticket, the overstatement of joining lines to payment rows."""
     per = _gift_ticket_sums(flags, tenders, flagged_lines).join(days, ["business_date", "store_id"])
-    summary = F.coalesce(F.col("summary"), ZERO)
+    summary = F.coalesce(F.col("summary"), _zero())
     rows = F.coalesce(F.col("payment_rows"), F.lit(0)).cast("bigint")
     return per.select(
         "business_date", "store_number", "ticket_number", summary.alias("summary"), rows.alias("payment_rows"),
@@ -201,7 +203,7 @@ def sales_line_audit(attributed: DataFrame, unattributed: DataFrame, flags: Data
     return rows.select(
         "target", "snapshot_date", "line_no", "business_date", "store_number", "ticket_number", "category_id",
         reason.isNull().alias("included"), reason.alias("reason"),
-        F.when(reason.isNull(), amount).otherwise(ZERO).cast(MONEY).alias("contribution"),
+        F.when(reason.isNull(), amount).otherwise(_zero()).cast(MONEY).alias("contribution"),
     )
 
 
@@ -220,8 +222,8 @@ def online_card_audit(marked: DataFrame) -> DataFrame:
     sale, tip = rules["Online Credit card"], rules["Online Credit Card Tips"]
     return marked.select(
         "business_date", "store_id", "snapshot_date", "line_no", "ticket_number", bucket.alias("bucket"),
-        F.when(F.coalesce(sale.when, F.lit(False)), sale.amount).otherwise(ZERO).cast(MONEY).alias("sale_contribution"),
-        F.when(F.coalesce(tip.when, F.lit(False)), tip.amount).otherwise(ZERO).cast(MONEY).alias("tip_contribution"),
+        F.when(F.coalesce(sale.when, F.lit(False)), sale.amount).otherwise(_zero()).cast(MONEY).alias("sale_contribution"),
+        F.when(F.coalesce(tip.when, F.lit(False)), tip.amount).otherwise(_zero()).cast(MONEY).alias("tip_contribution"),
     )
 
 
@@ -264,10 +266,10 @@ def instore_card_audit(marked: DataFrame) -> DataFrame:
         return r
 
     rules = [r for r in L.tender_rules() if r.category in ("In-Store Credit Card", "In-Store Credit Card Tips")]
-    sale_amount = ZERO
+    sale_amount = _zero()
     for r in rules:
         if r.category == "In-Store Credit Card":
-            sale_amount = sale_amount + F.when(F.coalesce(r.when, F.lit(False)), r.amount).otherwise(ZERO)
+            sale_amount = sale_amount + F.when(F.coalesce(r.when, F.lit(False)), r.amount).otherwise(_zero())
     tip_rule = [r for r in rules if r.category == "In-Store Credit Card Tips"][0]
     gift_add = F.coalesce(is14 & c("gift_sale"), F.lit(False))
     return marked.select(
@@ -277,7 +279,7 @@ def instore_card_audit(marked: DataFrame) -> DataFrame:
         F.when(F.coalesce(tip_ok, F.lit(False)), F.lit(None)).otherwise(reason(tip_shape, False)).alias("tip_reason"),
         gift_add.alias("gift_sale_add_back"),
         sale_amount.cast(MONEY).alias("sale_contribution"),
-        F.when(F.coalesce(tip_rule.when, F.lit(False)), tip_rule.amount).otherwise(ZERO).cast(MONEY).alias("tip_contribution"),
+        F.when(F.coalesce(tip_rule.when, F.lit(False)), tip_rule.amount).otherwise(_zero()).cast(MONEY).alias("tip_contribution"),
     )
 
 
@@ -292,7 +294,7 @@ def three_way_card_check(ledger: DataFrame, cells: DataFrame) -> DataFrame:
     vendor = cell.where(F.col("source") == "vendor").select(*keys, (F.col("debit") + F.col("credit")).alias("vendor"))
     books = cell.where(F.col("source") == "books").select(*keys, (F.col("debit") + F.col("credit")).alias("books"))
     j = led.join(vendor, keys, "full").join(books, keys, "full")
-    v = {k: F.coalesce(F.col(k), ZERO).cast(MONEY) for k in ("ledger", "vendor", "books")}
+    v = {k: F.coalesce(F.col(k), _zero()).cast(MONEY) for k in ("ledger", "vendor", "books")}
     return j.select(
         "business_date", "store_number", F.col("category").alias("measure"), *[x.alias(k) for k, x in v.items()],
         (v["ledger"] - v["vendor"]).cast(MONEY).alias("ledger_minus_vendor"),
@@ -323,7 +325,7 @@ def drawer_audit(drawer: DataFrame, days: DataFrame) -> DataFrame:
     contribution = (
         F.when(status == "counted", F.when(payout, F.abs("amount")).otherwise(F.col("amount")))
         .when(status == "void_netted", -F.col("amount"))
-        .otherwise(ZERO)
+        .otherwise(_zero())
     )
     return rows.select(
         "business_date", "store_number", "snapshot_date", "line_no", "type_name", "transaction_id",
@@ -364,8 +366,8 @@ def register_recount_audit(drawer: DataFrame, journal: DataFrame, days: DataFram
         audited, ["business_date", "store_number"], "left"
     ).join(per_day, ["business_date", "store_number"], "left")
     cancelled_only = (F.coalesce(F.col("cancelled_recounts"), F.lit(0)) > 0) & (F.coalesce(F.col("real_recounts"), F.lit(0)) == 0)
-    audited_count = F.when(cancelled_only, ZERO).otherwise(F.coalesce(F.col("survivor"), ZERO)).cast(MONEY)
-    ledger_c = F.coalesce(F.col("ledger_count"), ZERO).cast(MONEY)
+    audited_count = F.when(cancelled_only, _zero()).otherwise(F.coalesce(F.col("survivor"), _zero())).cast(MONEY)
+    ledger_c = F.coalesce(F.col("ledger_count"), _zero()).cast(MONEY)
     return j.select(
         "business_date", "store_number", ledger_c.alias("ledger_count"), audited_count.alias("audited_count"),
         F.coalesce(F.col("cancelled_recounts"), F.lit(0)).cast("int").alias("cancelled_recounts"),

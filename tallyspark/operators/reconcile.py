@@ -63,7 +63,8 @@ def clean_label(c: Column) -> Column:
     return F.trim(F.regexp_replace(no_ctrl, r"\s+", " "))
 
 
-_CANONICAL_BY_LOWER = F.create_map(*[x for name in CANONICAL_CATEGORIES for x in (F.lit(name.lower()), F.lit(name))])
+def _canonical_by_lower() -> Column:
+    return F.create_map(*[x for name in CANONICAL_CATEGORIES for x in (F.lit(name.lower()), F.lit(name))])
 
 
 def with_mapping(rows: DataFrame, label_col: str) -> DataFrame:
@@ -80,7 +81,7 @@ def with_mapping(rows: DataFrame, label_col: str) -> DataFrame:
     for old, new in LABEL_REWRITES.items():
         body = F.when(body == old, new).otherwise(body)
     step = step.select("*", prefixed.alias("_prefixed"), body.alias("label"))
-    canonical = F.element_at(_CANONICAL_BY_LOWER, F.lower(F.col("label")))
+    canonical = F.element_at(_canonical_by_lower(), F.lower(F.col("label")))
     category = F.coalesce(canonical, F.when(F.col("_prefixed"), F.lit(UNMAPPED_POS)), F.col("label"))
     return step.select("*", category.alias("category"), canonical.isNotNull().alias("mapped")).drop("_clean", "_prefixed")
 

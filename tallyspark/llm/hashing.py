@@ -1,19 +1,16 @@
-"""Vectorised hashes of words and word windows.
+"""Hashes of words and of all word windows of a text.
 
-A text is a polynomial in its bytes; with prefix sums the hash of any stretch
-costs one subtraction and one multiplication, so all words and all windows of
-a text are hashed without a Python loop.  Arithmetic wraps at 64 bits.
+A window is a polynomial in the hashes of its words; with prefix sums each one
+costs a subtraction and a multiplication.  Arithmetic wraps at 64 bits.
 """
 
 from __future__ import annotations
 
 import numpy as np
-
-WHITE = bytes([0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
+import xxhash
 
 _BASE = 0x5851F42D4C957F2D
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_BYTE_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 _CHUNK = 1 << 20
 _powers = {}
 
@@ -34,27 +31,9 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _stretches(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    n = len(codes)
-    sums = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(codes * _power_table(_BASE, n)[:n], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _power_table(_INVERSE, n + 1)[starts])
-
-
 def word_hashes(words: list[bytes]) -> np.ndarray:
     """A 64-bit hash of every word."""
-    out = []
-    joined = b" ".join(words)
-    at = 0
-    while at < len(joined):
-        cut = len(joined) if len(joined) - at <= _CHUNK else joined.find(b" ", at + _CHUNK)
-        cut = len(joined) if cut < 0 else cut
-        data = np.frombuffer(joined, dtype=np.uint8, count=cut - at, offset=at)
-        gaps = np.flatnonzero(data == 32)
-        starts = np.concatenate(([0], gaps + 1))
-        out.append(_stretches(_BYTE_CODES[data], starts, np.concatenate((gaps, [len(data)]))))
-        at = cut + 1
-    return np.concatenate(out) if out else np.zeros(0, dtype=np.uint64)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -65,8 +44,10 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     out = []
     for at in range(0, n, _CHUNK):
         part = hashes[at : min(at + _CHUNK, n) + size - 1]
-        starts = np.arange(len(part) - size + 1)
-        out.append(_stretches(part, starts, starts + size))
+        sums = np.zeros(len(part) + 1, dtype=np.uint64)
+        np.cumsum(part * _power_table(_BASE, len(part))[: len(part)], out=sums[1:])
+        windows = len(part) - size + 1
+        out.append(mix((sums[size:] - sums[:windows]) * _power_table(_INVERSE, windows)[:windows]))
     return out[0] if len(out) == 1 else np.concatenate(out)
 
 

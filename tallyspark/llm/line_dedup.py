@@ -113,7 +113,7 @@ def _pairs(nearest: int | None):
             least = np.ceil(SIMILARITY / (1 + SIMILARITY) * (size[x] + size[y]) - 1e-9)
             fits = np.minimum(size[x] - place[x], size[y] - place[y]) >= least
             fits &= np.minimum(size[x], size[y]) >= SIMILARITY * np.maximum(size[x], size[y]) - 1e-9
-            fits &= np.bitwise_count(parity[x] ^ parity[y]) <= size[x] + size[y] - 2 * least
+            fits &= np.bitwise_count((parity[x] ^ parity[y]).view(np.uint64)) <= size[x] + size[y] - 2 * least
             x, y = x[fits], y[fits]
             left[x] += 1
             held.append((x, y, left[x] == nearest if nearest else np.zeros(len(x), bool)))

@@ -40,7 +40,7 @@ from tallyspark.llm.staging import stage
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_CHARS = 24_000_000
+BLOCK_CHARS = 12_000_000
 
 _PIECES = regex.compile(PATTERN)
 _WIDE_SPACE = regex.compile(r"\s (?:\s|\Z)")
@@ -100,20 +100,15 @@ def _blocks(shares: int):
 
     def rows_of(block: str, ids: list, numbers: list, words: dict[str, int]) -> pa.RecordBatch:
         share = [[] for _ in range(shares)]
-        where = np.zeros(len(words), np.uint32)
+        parts = np.zeros(len(words), np.uint32)
         for number, word in enumerate(words):
             word = word.encode("utf-8", "surrogatepass")
-            held = share[xxhash.xxh32_intdigest(word) % shares]
-            where[number] = len(held)
-            held.append(word)
-        parts = np.fromiter((xxhash.xxh32_intdigest(w.encode("utf-8", "surrogatepass")) % shares for w in words), np.uint32, len(words))
-        # Words are renumbered share by share, in the order in which their ids will return.
-        starts = np.cumsum([0] + [len(s) for s in share[:-1]])
-        order = starts[parts] + where if len(words) else where
-        flat = np.concatenate(numbers) if numbers else np.zeros(0, np.int64)
+            parts[number] = xxhash.xxh32_intdigest(word) % shares
+            share[parts[number]].append(word)
         counts = np.array([len(n) for n in numbers])
         sent = [(i, _pack_words(s)) for i, s in enumerate(share) if s]
-        content = _frame(_pack(counts), _pack(order[flat] if len(flat) else flat))
+        # Numbers stay in order of first use: frequent words have small ones, which compress well.
+        content = _frame(_pack(counts), _frame(_pack(parts), _pack(np.concatenate(numbers))))
         return pa.RecordBatch.from_arrays(
             [pa.array([block] * (len(sent) + 1)), pa.array([-1] + [i for i, _ in sent], pa.int32()), pa.array([ids] + [None] * len(sent), pa.list_(pa.int64())),
              pa.array([content] + [p for _, p in sent], pa.binary())], ["block", "share", "doc_ids", "content"],
@@ -126,7 +121,7 @@ def _blocks(shares: int):
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 text = text.as_py() or ""
                 ids.append(doc_id)
-                numbers.append(np.array([words.setdefault(w, len(words)) for w in split_words(text)], np.int64))
+                numbers.append(np.array([words.setdefault(w, len(words)) for w in split_words(text)], np.uint32))
                 held += len(text)
                 if held >= BLOCK_CHARS:
                     yield rows_of(f"{part}-{nth}", ids, numbers, words)
@@ -171,8 +166,13 @@ def encode(docs: DataFrame, ranks: str) -> DataFrame:
         parts = [_unframe(ids.as_py()) for ids in words.column("ids")]
         sizes = np.concatenate([_unpack(s) for s, _ in parts]).astype(np.int64) if parts else np.zeros(0, np.int64)
         ids = np.concatenate([_unpack(i) for _, i in parts]) if parts else np.zeros(0, np.uint32)
-        starts = np.cumsum(sizes) - sizes
-        counts, used = (_unpack(x) for x in _unframe(numbers.column("content")[0].as_py()))
+        counts, rest = _unframe(numbers.column("content")[0].as_py())
+        counts, (shares, used) = _unpack(counts), map(_unpack, _unframe(rest))
+        # The ids came back share by share; put their places in the order of the word numbers.
+        came = np.argsort(shares, kind="stable")
+        starts, own = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64)
+        starts[came], own[came] = np.cumsum(sizes) - sizes, sizes
+        sizes = own
         doc_ids = numbers.column("doc_ids")[0].values
         ends = np.cumsum(counts.astype(np.int64))
         for first in range(0, len(counts), 500):

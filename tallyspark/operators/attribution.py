@@ -71,15 +71,14 @@ def store_id_mapping(stores: DataFrame, tickets: DataFrame) -> DataFrame:
     )
     by_id = Window.partitionBy("store_id").orderBy("snapshot_date").rowsBetween(Window.unboundedPreceding, 0)
     out = ids.join(listed, ["snapshot_date", "store_id"], "left")
-    carried = F.last(F.when(F.col("listed"), F.col("day_number")), ignorenulls=True).over(by_id)
-    has_listing = F.max(F.coalesce(F.col("listed"), F.lit(False)).cast("int")).over(by_id) == 1
+    # The latest listing counts even if its number is null.
+    latest = F.last(F.when(F.col("listed"), F.struct("day_number")), ignorenulls=True).over(by_id)
     return out.select(
         "snapshot_date",
         "store_id",
         F.coalesce(F.col("listed"), F.lit(False)).alias("listed"),
         "day_number",
-        F.when(F.col("listed"), F.col("day_number"))
-        .when(has_listing, carried)
+        F.when(latest.isNotNull(), latest["day_number"])
         .otherwise(F.concat(F.lit("Unknown-"), F.col("store_id")))
         .alias("carried_number"),
     )

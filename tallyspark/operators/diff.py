@@ -7,6 +7,9 @@ from __future__ import annotations
 
 from itertools import combinations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +30,11 @@ def keyed_diff(left: DataFrame, right: DataFrame, key: list, fields: list, pair_
     """
     l = left.select(*pair_cols, *key, *[F.col(f).alias(f"l_{f}") for f in fields], F.col("_json").alias("l_json"))
     r = right.select(*pair_cols, *key, *[F.col(f).alias(f"r_{f}") for f in fields], F.col("_json").alias("r_json"))
-    j = l.join(r, pair_cols + key, "full")
+    # A null in a key equals a null on the other side.
+    names = pair_cols + key
+    r = r.withColumnsRenamed({c: f"r_key_{c}" for c in names})
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"r_key_{c}")) for c in names])
+    j = l.join(r, same, "full").withColumns({c: F.coalesce(c, f"r_key_{c}") for c in names})
     left_present = F.col("l_json").isNotNull()
     right_present = F.col("r_json").isNotNull()
     null_s = F.lit(None).cast("string")

@@ -391,9 +391,9 @@ def trial_balance(ledger: DataFrame, drawer: DataFrame, days: DataFrame) -> Data
     ).join(days, ["business_date", "store_id"]).select(
         *keys, F.lit("Bank Deposit").alias("line"), "debit", zero.alias("credit"), F.lit(False).alias("posted")
     )
-    present = ledger.select(*keys).distinct()
-    extra = online.unionByName(deposits.join(present, keys, "left_semi")).where(_c("debit") != 0)
-    totals = ledger.groupBy(*keys).agg(F.sum("debit").alias("d"), F.sum("credit").alias("c")).select(
+    extra = online.unionByName(deposits).where(_c("debit") != 0)
+    sums = ledger.groupBy(*keys).agg(F.sum("debit").alias("d"), F.sum("credit").alias("c"))
+    totals = days.select(*keys).distinct().join(sums, keys, "left").select(
         *keys, F.lit("Total").alias("line"), F.coalesce("d", zero).cast(MONEY).alias("debit"),
         F.coalesce("c", zero).cast(MONEY).alias("credit"), F.lit(False).alias("posted"),
     )

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from tallyspark.functions import parse as P
 from tallyspark.functions.parse import HOURS, MONEY
+from tallyspark.operators.attribution import store_id_mapping
 
 WEEKLY_CAP = 40
 PERIOD_DAYS = 14
@@ -133,8 +134,11 @@ def with_store_numbers(shifts: DataFrame, numbers: DataFrame) -> DataFrame:
 
 
 def attendance(shifts_numbered: DataFrame) -> DataFrame:
-    """Hours per (period, store, employee) and store totals (employee null)."""
-    per_employee = shifts_numbered.groupBy("period_start", "store_number", "employee_id").agg(
+    """Hours per (period, store, employee) and store totals (employee null).
+
+    Shifts without an employee id count in the store total only.
+    """
+    per_employee = shifts_numbered.where(F.col("employee_id") != "").groupBy("period_start", "store_number", "employee_id").agg(
         F.sum("hours").cast(HOURS).alias("hours"), F.count("*").alias("shifts")
     )
     per_store = shifts_numbered.groupBy("period_start", "store_number").agg(
@@ -227,29 +231,6 @@ def store_hours(weekly: DataFrame) -> DataFrame:
     )
 
 
-def carried_store_numbers(stores: DataFrame, ids: DataFrame) -> DataFrame:
-    """(snapshot_date, store_id) -> number listed that day, else carried forward.
-
-    ``ids`` lists the (snapshot_date, store_id) pairs that need a number; an
-    id never listed before gets ``Unknown-<id>``.
-    """
-    listed = (
-        stores.where(F.col("store_id").isNotNull() & (F.col("store_id") != ""))
-        .groupBy("snapshot_date", "store_id")
-        .agg(F.min_by("store_number", "line_no").alias("day_number"))
-    )
-    keys = ids.unionByName(listed.select("snapshot_date", "store_id")).distinct()
-    w = Window.partitionBy("store_id").orderBy("snapshot_date").rowsBetween(Window.unboundedPreceding, 0)
-    joined = keys.join(listed, ["snapshot_date", "store_id"], "left")
-    return joined.select(
-        "snapshot_date",
-        "store_id",
-        F.coalesce(
-            F.last("day_number", ignorenulls=True).over(w), F.concat(F.lit("Unknown-"), F.col("store_id"))
-        ).alias("carried_number"),
-    )
-
-
 def tip_pool(tickets: DataFrame, payments: DataFrame, drawer: DataFrame, stores: DataFrame, pay_periods: DataFrame) -> DataFrame:
     """Daily and per-period tip pools per store: paid tips plus inserted pay-ins."""
     ticket_keys = tickets.where(F.col("ticket_number").isNotNull()).select("snapshot_date", "store_id", "ticket_number").distinct()
@@ -265,7 +246,7 @@ def tip_pool(tickets: DataFrame, payments: DataFrame, drawer: DataFrame, stores:
         .agg(F.sum("amount").cast(MONEY).alias("payins"))
     )
     by_id = tips.join(payins, ["snapshot_date", "store_id"], "full")
-    numbers = carried_store_numbers(stores, by_id.select("snapshot_date", "store_id"))
+    numbers = store_id_mapping(stores, by_id.select("snapshot_date", "store_id"))
     daily = (
         by_id.join(numbers, ["snapshot_date", "store_id"])
         .join(pay_periods, (F.col("snapshot_date") >= F.col("period_start")) & (F.col("snapshot_date") <= F.col("period_last")))
@@ -339,7 +320,7 @@ def allocate_tips(hours: DataFrame, pools: DataFrame) -> DataFrame:
     base = F.when(usable, ((num - rem) / F.col("H")).cast(big)).otherwise(F.lit(0).cast(big))
     h = h.select("*", base.alias("base"), rem.alias("rem"))
     leftover = F.col("p") - F.sum("base").over(store)
-    rank = F.row_number().over(store.orderBy(F.desc_nulls_last("rem"), F.desc("employee_number")))
+    rank = F.row_number().over(store.orderBy(F.desc_nulls_last("rem"), F.desc("employee_number"), "employee_id"))
     extra = F.when(rank <= leftover, 1).otherwise(0)
     h = h.select("*", leftover.alias("left"), extra.alias("extra"))
     return h.select(

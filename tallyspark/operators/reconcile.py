@@ -77,7 +77,7 @@ def with_mapping(rows: DataFrame, label_col: str) -> DataFrame:
     cleaned = clean_label(F.col(label_col))
     step = rows.select("*", cleaned.alias("_clean"))
     prefixed = F.lower(F.col("_clean")).startswith(POS_PREFIX.lower())
-    body = F.when(prefixed, F.trim(F.substring(F.col("_clean"), len(POS_PREFIX) + 1, 1 << 20))).otherwise(F.col("_clean"))
+    body = F.when(prefixed, F.trim(F.regexp_replace("_clean", f"^(?i){POS_PREFIX}", ""))).otherwise(F.col("_clean"))
     for old, new in LABEL_REWRITES.items():
         body = F.when(body == old, new).otherwise(body)
     step = step.select("*", prefixed.alias("_prefixed"), body.alias("label"))

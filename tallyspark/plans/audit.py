@@ -55,8 +55,7 @@ def ticket_history(spark: SparkSession, root: str, wanted: DataFrame | None = No
 def store_activity(spark: SparkSession, root: str) -> DataFrame:
     """Ticket counts per snapshot and store id, unmapped ids set aside."""
     t = PosTables(spark, root)
-    tickets = t.tickets().where(F.coalesce(F.col("store_id"), F.lit("")) != "")
-    return X.store_activity(tickets, A.store_id_mapping(t.stores(), t.tickets()))
+    return X.store_activity(t.tickets(), A.store_id_mapping(t.stores(), t.tickets()))
 
 
 def token_card_patterns(spark: SparkSession, root: str) -> DataFrame:

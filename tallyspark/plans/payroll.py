@@ -141,7 +141,7 @@ def attendance_hours(spark: SparkSession, root: str) -> DataFrame:
 
 def weekly_shift_segments(spark: SparkSession, root: str) -> DataFrame:
     """Shifts split into the pay period's two weeks."""
-    return Payroll(spark, root).segments().select(
+    return W.split_weeks(Payroll(spark, root).shifts()).select(
         "period_start", "store_id", "employee_id", "week", "clock_in", "hours", "snapshot_date", "line_no"
     )
 

@@ -217,12 +217,15 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with ``text`` without repeated lines, and their number as ``n_removed_lines``."""
-    repeated = repeated_lines(docs).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("lines").alias("_lines"))
-    kept = F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("_lines", i))
-    joined = docs.join(repeated, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left")
-    text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    columns = [text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns]
-    return joined.select(*columns, F.coalesce(F.size("_lines"), F.lit(0)).cast("long").alias("n_removed_lines"))
+    own = [c for c in docs.columns if c != "n_removed_lines"]
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.struct(*[F.col(f"`{c}`") for c in own]).alias("row"))
+    text = F.col("row.text")
+    kept = F.array_join(F.filter(F.split(text, "\n"), lambda x, i: ~F.array_contains("lines", i)), "\n")
+    columns = {c: F.col("row")[c] for c in own} | {"text": F.when(F.col("lines").isNull(), text).otherwise(kept)}
+    return rows.join(repeated_lines(docs), ["doc_id", "text_key"], "left").select(
+        *[value.alias(c) for c, value in columns.items()],
+        F.coalesce(F.size("lines"), F.lit(0)).cast("long").alias("n_removed_lines"),
+    )
 
 
 def document_lines(spark: SparkSession, folder: str) -> DataFrame:

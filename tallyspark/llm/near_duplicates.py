@@ -192,9 +192,9 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that come first in their class; rows that repeat such a ``doc_id`` stay as well."""
-    first = near_duplicate_classes(docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """The rows of ``docs`` that come first in their class; rows without a ``doc_id`` stay as well."""
+    later = near_duplicate_classes(docs).where("doc_id != class_id").select("doc_id").distinct()
+    return docs.join(later, "doc_id", "left_anti").select(*[f"`{c}`" for c in docs.columns])
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:

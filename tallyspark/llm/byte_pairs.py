@@ -21,6 +21,7 @@ split pattern are parameters; special tokens are ordinary text.
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -33,14 +34,13 @@ import xxhash
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyspark.llm.arrow import lists
 from tallyspark.llm.staging import stage
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_CHARS = 12_000_000
+BLOCK_CHARS = 24_000_000
 
 _PIECES = regex.compile(PATTERN)
 _WIDE_SPACE = regex.compile(r"\s (?:\s|\Z)")
@@ -193,42 +193,60 @@ def encode(docs: DataFrame, ranks: str) -> DataFrame:
     return texts.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(assembled, "doc_id bigint, token_ids array<int>")
 
 
-def decode(tokens: DataFrame, ranks: str) -> DataFrame:
-    """``tokens`` with ``decoded``, the bytes of its ``token_ids``.
+class _Decoder:
+    """Looks up the bytes of many ids at once; the table is as large as the vocabulary."""
 
-    The token-byte table is as large as the vocabulary, so every task holds it
-    and looks all ids of a batch up at once.
-    """
+    def __init__(self, ranks: str):
+        table = {rank: token for token, rank in read_ranks(ranks).items()}
+        self.known = pa.array([table.get(i, b"") for i in range(max(table) + 1)], pa.large_binary())
+
+    def __call__(self, ids: pa.Array) -> list[bytes]:
+        """The decoded bytes of each row of a list column."""
+        pieces = self.known.take(ids.flatten())
+        if not len(pieces):
+            return [b""] * len(ids)
+        at = np.frombuffer(pieces.buffers()[1], np.int64, len(pieces) + 1, pieces.offset * 8)
+        data = pieces.buffers()[2].to_pybytes()
+        cuts = at[np.concatenate(([0], np.cumsum(np.array(ids.value_lengths().fill_null(0), np.int64))))]
+        return [data[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
+
+
+def _slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+
+
+def decode(tokens: DataFrame, ranks: str) -> DataFrame:
+    """``tokens`` with ``decoded``, the bytes of its ``token_ids``."""
     fields = [f for f in tokens.schema.fields if f.name != "decoded"]
     names = [f.name for f in fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = {rank: token for token, rank in read_ranks(ranks).items()}
-        known = pa.array([table.get(i, b"") for i in range(max(table) + 1)], pa.large_binary())
-        for batch in batches:
-            ids = batch.column("token_ids")
-            pieces = known.take(ids.flatten())
-            bytes_at = np.frombuffer(pieces.buffers()[1], np.int64, len(pieces) + 1, pieces.offset * 8) if len(pieces) else np.zeros(1, np.int64)
-            data = pieces.buffers()[2].to_pybytes() if len(pieces) else b""
-            ends = np.concatenate(([0], np.cumsum(np.array(ids.value_lengths().fill_null(0), np.int64))))
-            cuts = bytes_at[ends]
-            decoded = [data[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
-            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), pa.array(decoded, pa.binary())], [*names, "decoded"])
+        decoder = _Decoder(ranks)
+        for batch in _slices(batches):
+            decoded = pa.array(decoder(batch.column("token_ids")), pa.binary())
+            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), decoded], [*names, "decoded"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
     return tokens.select(*[f"`{n}`" for n in names]).mapInArrow(run, f"{schema}, decoded binary")
 
 
-def _id_digests(tokens: DataFrame) -> DataFrame:
-    """``doc_id, n_tokens, id_bytes`` (little-endian, four bytes an id) and ``decoded``."""
+def digests(tokens: DataFrame, ranks: str) -> DataFrame:
+    """``doc_id, n_tokens`` and SHA-256 of the ids (little-endian, four bytes each) and of the decoded bytes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        decoder = _Decoder(ranks)
+        for batch in _slices(batches):
             ids = [np.asarray(row.values, "<u4").tobytes() for row in batch.column("token_ids")]
-            sizes = pa.array([len(i) // 4 for i in ids], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sizes, pa.array(ids, pa.binary()), batch.column("decoded")], ["doc_id", "n_tokens", "id_bytes", "decoded"])
+            decoded = decoder(batch.column("token_ids"))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array([len(i) // 4 for i in ids], pa.int64()),
+                 *(pa.array([hashlib.sha256(x).hexdigest() for x in c]) for c in (ids, decoded))],
+                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
+            )
 
-    return tokens.select("doc_id", "token_ids", "decoded").mapInArrow(run, "doc_id bigint, n_tokens bigint, id_bytes binary, decoded binary")
+    return tokens.select("doc_id", "token_ids").mapInArrow(run, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
 
 
 def document_tokens(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:
@@ -237,7 +255,4 @@ def document_tokens(spark: SparkSession, folder: str, ranks: str | None = None)
     ``ranks`` defaults to the multilingual rank file in the folder ``TOKENIZER_DIR``.
     """
     ranks = ranks or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
-    tokens = decode(encode(spark.read.parquet(f"{folder}/documents.parquet"), ranks), ranks)
-    return _id_digests(tokens).select(
-        "doc_id", "n_tokens", F.sha2("id_bytes", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
-    )
+    return digests(encode(spark.read.parquet(f"{folder}/documents.parquet"), ranks), ranks)

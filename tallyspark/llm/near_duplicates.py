@@ -7,9 +7,13 @@ only on which shingles there are.  Documents that share a sketch are candidates.
 
 * Equal texts are collapsed first; only one of each takes part.
 * Up to ``SMALL`` texts that share a sketch are all compared.  In larger groups
-  all are compared with one of them, the hub, never with each other.  Each sketch
-  picks its own hub, and rounds with new hubs follow for documents still in
-  another class, until a round adds no link.
+  all are compared with one of them, the hub, which links most of them.  Only
+  texts still in different classes are compared further: with ``SMALL`` hubs, then
+  ``SMALL`` times as many, until the group is one class or all of it were hubs.
+  So no two texts that share a sketch and could be linked stay apart untried.
+* The join of members and hubs leaves out pairs that cannot be similar enough, by
+  two exact bounds on their different shingles: the lengths, and the bits in which
+  their parity signatures differ.
 * A link counts if the alignment of the two shingle sequences within the band
   that the threshold allows matches enough shingles: matches divided by
   the different shingles of both, 0.8 or more.
@@ -44,6 +48,7 @@ SKETCHES = 14
 PICKED = 3
 SMALL = 16
 
+_PARITY_WORDS = 8
 _MATRIX = 1 << 20
 _SEEDS = np.random.default_rng(5).integers(1, 1 << 63, SKETCHES, dtype=np.uint64) | np.uint64(1)
 
@@ -80,6 +85,13 @@ def sketches(labelled: np.ndarray) -> np.ndarray:
     return value
 
 
+def parity(labelled: np.ndarray) -> np.ndarray:
+    """Whether the shingles that fall on each of 512 bits are odd in number, as 64-bit integers."""
+    bits = 64 * _PARITY_WORDS
+    counts = np.bincount((labelled & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits(counts & 1).view(np.int64)
+
+
 def similarity(a: np.ndarray, b: np.ndarray) -> float:
     """Shingles matched by the best alignment, as a share of all different ones."""
     _, at, to = np.intersect1d(a, b, assume_unique=True, return_indices=True)
@@ -100,20 +112,23 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keys, values, counts = [], [], [0]
+        keys, sizes, parities, values, counts = [], [], [], [], [0]
         for text in batch.column("text"):
             data = plain(text.as_py() or "")
             # Texts without any letter are told apart by the text itself.
             key = data or b"\0" + (text.as_py() or "").encode("utf-8", "surrogatepass")
             keys.append(hashlib.blake2b(key, digest_size=16).digest())
             labelled = shingles(data)
+            sizes.append(len(labelled))
+            parities.append(parity(labelled))
             if len(labelled):
                 values.append(sketches(labelled))
             counts.append(counts[-1] + (SKETCHES if len(labelled) else 0))
         flat = np.concatenate(values) if values else np.zeros(0, np.uint64)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(keys, pa.binary()), lists(counts, pa.array(flat.view(np.int64)))],
-            ["doc_id", "content", "sketches"],
+            [batch.column("doc_id"), pa.array(keys, pa.binary()), pa.array(sizes, pa.int64()),
+             pa.array(parities, pa.list_(pa.int64())), lists(counts, pa.array(flat.view(np.int64)))],
+            ["doc_id", "content", "size", "parity", "sketches"],
         )
 
 
@@ -148,41 +163,48 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """
     sketched = stage(
         docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
-        .mapInArrow(_sketch, "doc_id bigint, content binary, sketches array<bigint>"), "sketches"
+        .mapInArrow(_sketch, "doc_id bigint, content binary, size bigint, parity array<bigint>, sketches array<bigint>"), "sketches"
     )
     # One document stands for all with the same content.
-    contents = sketched.groupBy("content").agg(F.min("doc_id").alias("id"), F.first("sketches").alias("sketches"))
+    contents = sketched.groupBy("content").agg(F.min("doc_id").alias("id"), *[F.first(c).alias(c) for c in ("size", "parity", "sketches")])
     contents = stage(contents, "contents")
-    members = contents.select("id", F.posexplode("sketches").alias("nth", "sketch"))
+    members = contents.select("id", "size", "parity", F.posexplode("sketches").alias("nth", "sketch"))
     shared = members.groupBy("nth", "sketch").agg(F.count("*").alias("held")).where("held > 1")
-    members = stage(members.join(shared, ["nth", "sketch"]), "shared-sketches").withColumn("class_id", F.col("id"))
+    members = members.join(shared, ["nth", "sketch"])
+    # A random place from 0 to the group's size: about n members have a place below n.
+    chance = F.pmod(F.xxhash64("id", "nth"), F.lit(1 << 30)) / float(1 << 30)
+    members = stage(members.withColumn("place", chance * F.col("held")), "shared-sketches").withColumn("class_id", F.col("id"))
     texts = docs.select(F.col("doc_id").alias("id"), "text")
 
     spark = docs.sparkSession
-    links = spark.createDataFrame([], "a bigint, b bigint")
-    tried = links
-    classes, turn = None, 0
+    links = tried = spark.createDataFrame([], "a bigint, b bigint")
+    classes = None
+    hub_columns = ["nth", "sketch", "id", "size", "parity", "class_id"]
+    large = members.where(F.col("held") > SMALL)
+    firsts = large.groupBy("nth", "sketch").agg(F.min_by(F.struct(*hub_columns[2:]), "place").alias("hub"))
+    hubs = firsts.select("nth", "sketch", "hub.*").union(members.where(F.col("held") <= SMALL).select(hub_columns))
+    done, reach = 0, SMALL
     while True:
-        order = F.xxhash64("id", "nth", F.lit(turn))
-        hubs = members.groupBy("nth", "sketch").agg(
-            F.min_by(F.struct("id", "class_id"), order).alias("hub"), F.min("class_id").alias("low"), F.max("class_id").alias("high")
-        ).where("low < high").select("nth", "sketch", F.col("hub.id").alias("hub"), F.col("hub.class_id").alias("hub_class"))
-        pairs = members.join(hubs, ["nth", "sketch"]).where("class_id != hub_class").select(
-            F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")
-        )
-        if turn == 0:
-            few = members.where(F.col("held") <= SMALL)
-            others = few.select("nth", "sketch", F.col("id").alias("b"))
-            pairs = pairs.union(few.join(others, ["nth", "sketch"]).where("id < b").select("id", "b"))
-        pairs = pairs.distinct().join(tried, ["a", "b"], "left_anti")
-        pairs = stage(pairs, "candidates")
+        sides = members.join(hubs.toDF("nth", "sketch", "hub", "hub_size", "hub_parity", "hub_class"), ["nth", "sketch"])
+        differ = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("hub_parity")[i])) for i in range(_PARITY_WORDS))
+        differ = F.greatest(differ, F.abs(F.col("size") - F.col("hub_size")))
+        fits = differ <= (F.col("size") + F.col("hub_size")) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-6
+        pairs = sides.where((F.col("class_id") != F.col("hub_class")) & fits).select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
+        pairs = stage(pairs.distinct().join(tried, ["a", "b"], "left_anti"), "candidates")
         found = stage(_verified(pairs, texts), "verified")
-        if found.isEmpty():
+        tried = tried.union(pairs)
+        if not found.isEmpty():
+            links = links.union(found)
+            classes = connected_components(links)
+            members = members.drop("class_id").join(classes, "id", "left").withColumn("class_id", F.coalesce("class_id", "id"))
+        split = members.where(F.col("held") > max(done, SMALL)).groupBy("nth", "sketch").agg(
+            F.min("class_id").alias("low"), F.max("class_id").alias("high")
+        ).where("low < high")
+        hubs = members.where((F.col("place") >= done) & (F.col("place") < reach)).join(split, ["nth", "sketch"], "left_semi")
+        hubs = stage(hubs.select(hub_columns), "hubs")
+        if hubs.isEmpty() and split.isEmpty():
             break
-        links, tried = links.union(found), tried.union(pairs)
-        classes = connected_components(links)
-        members = members.drop("class_id").join(classes, "id", "left").withColumn("class_id", F.coalesce("class_id", "id"))
-        turn += 1
+        done, reach = reach, reach * SMALL
     ends = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links"))
     if classes is None:
         classes = spark.createDataFrame([], "id bigint, class_id bigint")

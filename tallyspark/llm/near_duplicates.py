@@ -9,7 +9,7 @@ only on which shingles there are.  Documents that share a sketch are candidates.
 * Up to ``SMALL`` texts that share a sketch are all compared.  In larger groups
   all are compared with one of them, the hub, which links most of them.  Only
   texts still in different classes are compared further: with ``SMALL`` hubs, then
-  ``SMALL`` times as many, until the group is one class or all of it were hubs.
+  ``GROWTH`` times as many, until the group is one class or all of it were hubs.
   So no two texts that share a sketch and could be linked stay apart untried.
 * The join of members and hubs leaves out pairs that cannot be similar enough, by
   two exact bounds on their different shingles: the lengths, and the bits in which
@@ -47,8 +47,9 @@ SIMILARITY = 0.8
 SKETCHES = 14
 PICKED = 3
 SMALL = 16
+GROWTH = 256
 
-_PARITY_WORDS = 8
+_PARITY_WORDS = 16
 _MATRIX = 1 << 20
 _SEEDS = np.random.default_rng(5).integers(1, 1 << 63, SKETCHES, dtype=np.uint64) | np.uint64(1)
 
@@ -86,7 +87,7 @@ def sketches(labelled: np.ndarray) -> np.ndarray:
 
 
 def parity(labelled: np.ndarray) -> np.ndarray:
-    """Whether the shingles that fall on each of 512 bits are odd in number, as 64-bit integers."""
+    """Whether the shingles that fall on each of 1,024 bits are odd in number, as 64-bit integers."""
     bits = 64 * _PARITY_WORDS
     counts = np.bincount((labelled & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
     return np.packbits(counts & 1).view(np.int64)
@@ -155,6 +156,21 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return sides.select("a", "b", "left", "right").mapInArrow(_verify, "a bigint, b bigint")
 
 
+def _merged(members: DataFrame, found: DataFrame) -> DataFrame:
+    """``members`` with each class that ``found`` links hung on its best linked neighbour.
+
+    Two such steps join nearly all of what belongs together; equal classes are always linked.
+    """
+    known = members.select("id", "class_id").distinct()
+    ends = found.join(known.toDF("a", "u"), "a").join(known.toDF("b", "v"), "b").where("u != v").select("u", "v")
+    ends = ends.union(ends.select("v", "u")).distinct()
+    degrees = ends.groupBy("v").agg(F.count("*").alias("n"))
+    own = degrees.select(F.col("v").alias("u"), "v", "n")
+    best = ends.join(degrees, "v").select("u", "v", "n").union(own).groupBy("u").agg(F.max_by("v", F.struct("n", "v")).alias("best"))
+    merged = members.join(best.withColumnRenamed("u", "class_id"), "class_id", "left")
+    return merged.withColumn("class_id", F.coalesce("best", "class_id")).drop("best")
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """``doc_id, class_id, n_links``: the smallest ``doc_id`` of each document's class of near duplicates.
 
@@ -178,7 +194,6 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
     spark = docs.sparkSession
     links = tried = spark.createDataFrame([], "a bigint, b bigint")
-    classes = None
     hub_columns = ["nth", "sketch", "id", "size", "parity", "class_id"]
     large = members.where(F.col("held") > SMALL)
     firsts = large.groupBy("nth", "sketch").agg(F.min_by(F.struct(*hub_columns[2:]), "place").alias("hub"))
@@ -195,8 +210,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         tried = tried.union(pairs)
         if not found.isEmpty():
             links = links.union(found)
-            classes = connected_components(links)
-            members = members.drop("class_id").join(classes, "id", "left").withColumn("class_id", F.coalesce("class_id", "id"))
+            members = stage(_merged(_merged(members, found), found), "members")
         split = members.where(F.col("held") > max(done, SMALL)).groupBy("nth", "sketch").agg(
             F.min("class_id").alias("low"), F.max("class_id").alias("high")
         ).where("low < high")
@@ -204,11 +218,9 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         hubs = stage(hubs.select(hub_columns), "hubs")
         if hubs.isEmpty() and split.isEmpty():
             break
-        done, reach = reach, reach * SMALL
+        done, reach = reach, reach * GROWTH
     ends = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links"))
-    if classes is None:
-        classes = spark.createDataFrame([], "id bigint, class_id bigint")
-    known = contents.select("content", "id").join(classes, "id", "left").join(ends, "id", "left")
+    known = contents.select("content", "id").join(connected_components(links), "id", "left").join(ends, "id", "left")
     known = known.select("content", F.coalesce("class_id", "id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
     return sketched.select("doc_id", "content").join(known, "content").select("doc_id", "class_id", "n_links")
 

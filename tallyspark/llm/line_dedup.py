@@ -13,8 +13,8 @@ more with it.  The join leaves out only pairs that cannot be similar enough:
   candidates under each word are verified first, and the others only for lines
   that these leave undecided.
 
-Lines with fewer than ``MIN_WORDS`` different words (headings, brackets) stay,
-as do blank ones.  A null text has no lines.
+Lines of up to three different words are similar only to lines of the same
+words, which are found by grouping.  Blank lines stay.  A null text has no lines.
 """
 
 from __future__ import annotations
@@ -31,17 +31,16 @@ from tallyspark.llm.hashing import mix, word_hashes
 from tallyspark.llm.staging import stage
 
 SIMILARITY = 0.8
-MIN_WORDS = 5
 COUNTER_BITS = 18
 NEAREST = 2
 _GROUP_ROWS = 200_000
 
 
 def _lines(text: bytes) -> Iterator[tuple[int, np.ndarray]]:
-    """Place and different words (hashed) of each line that takes part."""
+    """Place and different words (hashed) of each line that is not blank."""
     for place, line in enumerate(text.split(b"\n")):
         words = set(line.split())
-        if len(words) >= MIN_WORDS:
+        if words:
             yield place, word_hashes(words)
 
 
@@ -187,7 +186,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     )
     first = stage(first.select("content", "size", "first.*", "parity", "prefix"), "first-lines")
 
-    entries = first.select(F.posexplode("prefix").alias("place", "word"), "doc_id", "line", "size", "parity")
+    # A set of n words shares at most n of n + 1 words with a different one of its size or more.
+    comparable = first.where(F.col("size") >= SIMILARITY / (1 - SIMILARITY) - 1e-9)
+    entries = comparable.select(F.posexplode("prefix").alias("place", "word"), "doc_id", "line", "size", "parity")
     columns = ["word", "doc_id", "line", "size", "place", "parity", "asks"]
     pair_type = "doc_id bigint, line int, other_doc bigint, other_line int, more boolean"
 

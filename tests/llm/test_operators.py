@@ -60,12 +60,21 @@ def test_lines_like_earlier_ones_go(spark):
     texts = {1: " ".join(base) + "\nshort line\n\nend", 2: " ".join(near) + "\nshort line", 3: " ".join(far), 4: " ".join(reversed(base))}
     got = {r.doc_id: (r.text, r.n_removed_lines, r.kept) for r in line_dedup.remove_repeated_lines(table(spark, texts)).collect()}
     assert got[1] == (texts[1], 0, "x")
-    assert got[2] == ("short line", 1, "x")
+    assert got[2] == ("", 2, "x")
     # 8 of 12 words are shared with line 1, but 9 of 11 with the line of document 2.
     assert got[3] == ("", 1, "x") and got[4] == ("", 1, "x")
     assert got[901][:2] == (None, 0) and got[903][:2] == (" \n\t", 0)
 
 
+def test_short_lines_like_earlier_ones_go(spark):
+    texts = {1: "}\n\na b\na b c d\n}", 2: "b a\na b c\n\na b c d e\n}", 3: "a b c x\nc b a\na b d\n}"}
+    got = {r.doc_id: (r.text, r.n_removed_lines) for r in line_dedup.remove_repeated_lines(table(spark, texts)).collect()}
+    # Four of five words are enough, three of four are not.
+    assert got[1] == ("}\n\na b\na b c d", 1)
+    assert got[2] == ("a b c\n", 3)
+    assert got[3] == ("a b c x\na b d", 2)
+
+
 def test_near_duplicates_share_the_smallest_id(spark):
     base = words(5, 200)
     edited, moved, other = [*base[:100], "new", *base[101:]], base[100:] + base[:100], words(6, 200)

@@ -4,7 +4,8 @@ Every text is scanned for credentials; then its encoded parts (URL and Unicode
 escapes, base64, compressed data) are unwrapped into new layers, which are
 scanned and unwrapped in turn until nothing new appears.  A layer seen before
 is not entered again, so nested or self-similar encodings end.  A find in a
-layer is reported at the place in the text that it was decoded from.
+layer is reported at the place in the text that it was decoded from; in wrapped
+base64 these are the lines that hold it.
 
 Documents are independent, so the scan is one narrow pass without a shuffle.
 A null text counts as empty.
@@ -16,7 +17,9 @@ import base64
 import binascii
 import re
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,7 +37,14 @@ _ASSIGN_HINT = re.compile(r"[:=]\x20*[\"']?[A-Za-z0-9+/_.=-]")
 
 _ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}")
 _ESCAPED_LINE = re.compile(r"[^\n]*(?:%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})[^\n]*")
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+# Base64 in one line or wrapped; only the last line may be short.
+_BREAK = r"[\x20\t]*\r?\n[\x20\t]*"
+_BASE64 = re.compile(rf"[A-Za-z0-9+/_-]{{16,}}+(?:{_BREAK}[A-Za-z0-9+/_-]{{16,}}+)*+(?:{_BREAK}[A-Za-z0-9+/_-]{{1,15}}+)?+={{0,2}}")
+_BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
+_SEPARATOR = re.compile(r"[/_-]")
+_UTF8 = re.compile(rb"(?:[\x00-\x7f]|[\xc2-\xdf][\x80-\xbf]|[\xe0-\xef][\x80-\xbf]{2}|[\xf0-\xf4][\x80-\xbf]{3})*+")
+# The shortest secret is an assigned one: a keyword of 5 characters, a sign and 6 characters.
+_SHORTEST = 12
 _URL_SAFE = str.maketrans("-_", "+/")
 
 # A compressed layer may unpack to this many bytes; beyond it the data is a decompression bomb.
@@ -106,29 +116,87 @@ def _unescape(layer: _Layer) -> Iterator[_Layer]:
         yield _Layer("".join(out), starts, ends)
 
 
-def _unpack(data: bytes) -> bytes:
-    """Gzip and zlib layers removed, as many as there are."""
-    while data[:2] == b"\x1f\x8b" or (len(data) > 2 and data[0] == 0x78 and int.from_bytes(data[:2], "big") % 31 == 0):
+def _packed(data: bytes, at: int = 0) -> bool:
+    head = data[at : at + 2]
+    return head == b"\x1f\x8b" or (len(data) > at + 2 and head[0] == 0x78 and int.from_bytes(head, "big") % 31 == 0)
+
+
+def _unpack(data: bytes) -> tuple[bytes, int]:
+    """Gzip and zlib layers removed, as many as there are; and the size of the outer one, 0 if there is none."""
+    used = 0
+    while _packed(data):
+        unpacker = zlib.decompressobj(wbits=47)
         try:
-            data = zlib.decompressobj(wbits=47).decompress(data, MAX_LAYER_BYTES)
+            inner = unpacker.decompress(data, MAX_LAYER_BYTES)
         except zlib.error:
             break
-    return data
+        used = used or len(data) - len(unpacker.unused_data)
+        data = inner
+    return data, used
 
 
 def _decode_tokens(layer: _Layer) -> Iterator[_Layer]:
     for m in _BASE64.finditer(layer.text):
-        token = m.group().rstrip("=").translate(_URL_SAFE)
-        if len(token) % 4 == 1:
+        lines = [line.span() for line in _BASE64_LINE.finditer(layer.text, m.start(), m.end())]
+        yield from _decode_block(layer, lines, m.end())
+
+
+def _decode_block(layer: _Layer, lines: list[tuple[int, int]], block_end: int) -> Iterator[_Layer]:
+    """Texts in the base64 of ``lines``, which may begin at a line or after a separator.
+
+    Places that are a multiple of four characters apart decode to the same
+    bytes, so four decodings serve all of them.
+    """
+    block = "".join(layer.text[start:end] for start, end in lines)
+    edges = list(accumulate((end - start for start, end in lines), initial=0))
+    padding = block_end - lines[-1][1]
+    rest = layer.text[block_end : block_end + 1]
+    decoded: dict[int, bytes] = {}
+    read = [0] * 4
+
+    def place(first: int, last: int, begin: int) -> tuple[int, int]:
+        """Place of the lines that hold the characters ``first`` to ``last`` of a text that begins at ``begin``."""
+        a, b = bisect_right(edges, first) - 1, min(bisect_right(edges, last), len(lines)) - 1
+        start = lines[a][0] + max(begin - edges[a], 0)
+        return layer.place(start, block_end if b == len(lines) - 1 else lines[b][1])
+
+    for begin in sorted({*edges[:-1], *(m.end() for m in _SEPARATOR.finditer(block))}):
+        shift = begin % 4
+        if begin < read[shift] or len(block) - begin < 2:
             continue
-        data = _unpack(base64.b64decode(token + "=" * (-len(token) % 4)))
-        try:
-            text = data.decode("utf-8")
-        except UnicodeDecodeError:
+        if shift not in decoded:
+            token = block[shift:].translate(_URL_SAFE)
+            token = token[: len(token) - (len(token) % 4 == 1)]
+            decoded[shift] = base64.b64decode(token + "=" * (-len(token) % 4))
+        data, at = decoded[shift], begin // 4 * 3
+        if _packed(data, at):
+            inner, used = _unpack(data[at:])
+            if used:
+                try:
+                    text = inner.decode("utf-8")
+                except UnicodeDecodeError:
+                    continue
+                start, end = place(begin, shift + (at + used - 1) * 4 // 3 + 1, begin)
+                yield _Layer(text, _Same(start), _Same(end))
+                continue
+        end = _UTF8.match(data, at).end()
+        if len(lines) > 1 and lines[-1][1] - lines[-1][0] < 16 and not padding:
+            # The short last line may be a word of the text that follows.
+            last = max((edges[-2] - shift) * 3 // 4, at)
+            whole = (len(block) - begin) % 4 == 0 or rest in ("", "\r", "\n")
+            if not (whole and end == len(data) and data[last:].decode("utf-8", "replace").replace("\n", " ").isprintable()):
+                end = min(end, last)
+        if end - at < _SHORTEST:
             continue
-        if text:
-            start, end = layer.place(m.start(), m.end())
-            yield _Layer(text, _Same(start), _Same(end))
+        read[shift] = shift + end * 4 // 3
+        text = data[at:end].decode("utf-8", "replace")
+        if len(lines) == 1:
+            start, stop = place(begin, begin, begin)
+            yield _Layer(text, _Same(start), _Same(stop))
+        else:
+            firsts = [shift + i * 4 // 3 for i in range(at, end) if data[i] & 0xC0 != 0x80]
+            places = [place(first, first + 1, begin) for first in firsts]
+            yield _Layer(text, [start for start, _ in places], [stop for _, stop in places])
 
 
 def scan(text: str) -> list[dict]:

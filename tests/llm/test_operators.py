@@ -99,6 +99,26 @@ def test_secrets_are_found_through_nested_encodings():
     assert secrets.scan("") == []
 
 
+def test_secrets_are_found_in_wrapped_and_embedded_base64():
+    # Credentials made up for this test.
+    secret = "api_key: 0123456789"
+    for before in range(30, 62):
+        plain = f"{'é ' * 10}{'x' * before} {secret} {' '.join(words(12, 30))}"
+        for data in (plain.encode(), gzip.compress(plain.encode(), mtime=0)):
+            code = base64.b64encode(data).decode()
+            for end in ("\n", "\r\n", "\n  "):
+                wrapped = end.join(code[k : k + 76] for k in range(0, len(code), 76))
+                for text in (f"see {wrapped} end", f"see\n{wrapped}\nThe end"):
+                    found = secrets.scan(text)
+                    assert [f["kind"] for f in found] == ["assign"], text
+                    assert 4 <= found[0]["start"] < found[0]["end"] <= 4 + len(wrapped)
+    code = base64.b64encode(secret.encode()).decode()
+    for before in ("https://h.io/", "https://h.io/a/", "id_", "key-", "a/bc/def_"):
+        for token in (code, base64.b64encode(gzip.compress(secret.encode(), mtime=0)).decode()):
+            found = secrets.scan(f"{before}{token} end")
+            assert [(f["kind"], f["start"], f["end"]) for f in found] == [("assign", len(before), len(before + token))]
+
+
 def test_url_rules_and_mined_tokens(spark):
     urls = ["http://A.Example.NET/en/x", "http://b.net/q#f", "https://x.org/fr/", "http://net", "no scheme", None, "http://shop.io/pills/7?ref=1"]
     labelled = [(f"http://shop.io/pills/{i}", True) for i in range(40)] + [(f"http://shop.io/books/{i}", False) for i in range(60)]

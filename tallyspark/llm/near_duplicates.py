@@ -172,10 +172,9 @@ def _merged(members: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
-    """``doc_id, class_id, n_links``: the smallest ``doc_id`` of each document's class of near duplicates.
+    """``doc_id, class_id``: the smallest ``doc_id`` of each document's class of near duplicates.
 
-    ``docs`` has a bigint ``doc_id`` and ``text``.  ``n_links`` counts the verified
-    links of the document's text; rows without a near duplicate are their own class.
+    ``docs`` has a bigint ``doc_id`` and ``text``.  Rows without a near duplicate are their own class.
     """
     sketched = stage(
         docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
@@ -219,10 +218,9 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         if hubs.isEmpty() and split.isEmpty():
             break
         done, reach = reach, reach * GROWTH
-    ends = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links"))
-    known = contents.select("content", "id").join(connected_components(links), "id", "left").join(ends, "id", "left")
-    known = known.select("content", F.coalesce("class_id", "id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
-    return sketched.select("doc_id", "content").join(known, "content").select("doc_id", "class_id", "n_links")
+    known = contents.select("content", "id").join(connected_components(links), "id", "left")
+    known = known.select("content", F.coalesce("class_id", "id").alias("class_id"))
+    return sketched.select("doc_id", "content").join(known, "content").select("doc_id", "class_id")
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:

@@ -10,5 +10,8 @@ def test_pairs_are_found_among_many_texts_with_one_passage(spark):
         own = [f"own{family}x{i}" for i in range(60)]
         rows.append((2 * family, f"{passage} {' '.join(own)}"))
         rows.append((2 * family + 1, f"{passage} {' '.join(own[:-1])} changed"))
-    got = {r.doc_id: r.class_id for r in near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    classes = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    # Not all links within a class are tried, so none are counted.
+    assert classes.columns == ["doc_id", "class_id"]
+    got = {r.doc_id: r.class_id for r in classes.collect()}
     assert got == {doc_id: doc_id - doc_id % 2 for doc_id, _ in rows}

@@ -174,7 +174,8 @@ def _merged(members: DataFrame, found: DataFrame) -> DataFrame:
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """``doc_id, class_id``: the smallest ``doc_id`` of each document's class of near duplicates.
 
-    ``docs`` has a bigint ``doc_id`` and ``text``.  Rows without a near duplicate are their own class.
+    ``docs`` has a bigint ``doc_id`` and ``text``.  Rows without a near duplicate are their own class;
+    rows without a ``doc_id`` are not compared and have a null ``class_id``.
     """
     sketched = stage(
         docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
@@ -220,7 +221,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         done, reach = reach, reach * GROWTH
     known = contents.select("content", "id").join(connected_components(links), "id", "left")
     known = known.select("content", F.coalesce("class_id", "id").alias("class_id"))
-    return sketched.select("doc_id", "content").join(known, "content").select("doc_id", "class_id")
+    unnamed = docs.where(F.col("doc_id").isNull()).select("doc_id", F.lit(None).cast("bigint").alias("class_id"))
+    return sketched.select("doc_id", "content").join(known, "content").select("doc_id", "class_id").union(unnamed)
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:

@@ -15,3 +15,10 @@ def test_pairs_are_found_among_many_texts_with_one_passage(spark):
     assert classes.columns == ["doc_id", "class_id"]
     got = {r.doc_id: r.class_id for r in classes.collect()}
     assert got == {doc_id: doc_id - doc_id % 2 for doc_id, _ in rows}
+
+
+def test_rows_without_an_id_have_no_class(spark):
+    rows = [(None, "one two three four five six"), (3, "one two three four five six"), (None, None), (4, "one two three four five six")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [(r.doc_id, r.class_id) for r in near_duplicate_classes(docs).collect()]
+    assert sorted(got, key=str) == [(3, 3), (4, 3), (None, None), (None, None)]

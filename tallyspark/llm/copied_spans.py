@@ -1,12 +1,11 @@
-"""Removal of passages copied from earlier documents, by relative Lempel-Ziv parsing.
+"""Removal of passages copied from earlier documents, by blocks cut by content.
 
-Every document is read as a sequence of factors, each copied from a reference
-block of an earlier document.  Blocks are cut by content: neighbouring windows
+Every document is cut into blocks by its own words: neighbouring windows
 of 50 words that share their smallest 8-word gram form one block, so a passage
 is cut alike wherever it appears, and an index on that gram (the anchor) leads
 each block to all reference blocks it can overlap with, and to no others.
 
-* A block that an earlier document holds whole is one long factor.
+* A block that an earlier document holds whole is settled by grouping.
 * Where a copied passage begins or ends, a block matches only in part.  Only
   these blocks are compared window by window, once per distinct content.
 

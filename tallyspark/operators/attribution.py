@@ -43,10 +43,8 @@ def store_days(stores: DataFrame, window: ScanWindow) -> DataFrame:
     A store-day exists when the business date's own snapshot lists the store
     number; its store id is the first such row's id in file order.
     """
-    listed = stores.where(
-        window.dates("snapshot_date") & F.col("store_number").isNotNull() & (F.col("store_number") != "")
-    )
-    return listed.groupBy(F.col("snapshot_date").alias("business_date"), "store_number").agg(
+    listed = window.own_rows(stores.where(F.coalesce("store_number", F.lit("")) != ""))
+    return listed.groupBy("business_date", "store_number").agg(
         F.min_by("store_id", "line_no").alias("store_id"), F.min_by("state", "line_no").alias("state")
     )
 

@@ -172,15 +172,20 @@ SALES_TARGETS = ["Subject to Tax", "Sales Tax", "Tax Exempt", "3rd Party Tax Exe
 
 def sales_line_audit(attributed: DataFrame, unattributed: DataFrame, flags: DataFrame, days: DataFrame) -> DataFrame:
     """Four trail rows per line copy, with the first reason it is excluded."""
-    fl = flags.select("business_date", "ticket_number", "store_id", "exempt", "non_exempt", "third_party", "type_1_7", "cancelled")
+    marks = ["exempt", "non_exempt", "third_party", "type_1_7", "cancelled"]
+    # A ticket can be delivered under two store ids; the one that the store list of the date names counts.
+    named = flags.join(days, ["business_date", "store_id"], "left")
+    fl = named.groupBy("business_date", "ticket_number").agg(
+        F.min_by(F.struct("store_number", *marks), F.struct(F.col("store_number").isNull(), "store_id")).alias("f")
+    ).select("business_date", "ticket_number", "f.*")
     a = attributed.drop("store_id").join(fl, ["business_date", "ticket_number"], "left").withColumn("paid", F.lit(True))
     u = unattributed.select(
         "snapshot_date", "line_no", "ticket_number", "category_id", "taxable", "non_taxable", "total",
-        F.lit(None).cast("date").alias("business_date"), F.lit(None).cast("string").alias("store_id"),
-        *[F.lit(None).cast("boolean").alias(c) for c in ("exempt", "non_exempt", "third_party", "type_1_7", "cancelled")],
+        F.lit(None).cast("date").alias("business_date"), F.lit(None).cast("string").alias("store_number"),
+        *[F.lit(None).cast("boolean").alias(c) for c in marks],
         F.lit(False).alias("paid"),
     )
-    rows = a.unionByName(u, allowMissingColumns=True).join(days, ["business_date", "store_id"], "left")
+    rows = a.unionByName(u, allowMissingColumns=True)
     target = F.explode(F.array(*[F.lit(t) for t in SALES_TARGETS])).alias("target")
     rows = rows.select("*", target)
     t, cat = F.col("target"), F.col("category_id")

@@ -202,9 +202,9 @@ def journal_over_short(journal: DataFrame) -> DataFrame:
 
 def cash_over_short_by_number(journal: DataFrame, window: ScanWindow) -> DataFrame:
     """Over/short of the last real journal count, per (business_date, store_number)."""
-    rows = journal_over_short(journal.where(window.dates("snapshot_date"))).where(~_c("cancelled"))
+    rows = window.own_rows(journal_over_short(journal).where(~_c("cancelled")))
     return (
-        rows.groupBy(_c("snapshot_date").alias("business_date"), "store_number")
+        rows.groupBy("business_date", "store_number")
         .agg(F.max_by("over_short", "line_no").alias("v"))
         .select("business_date", "store_number", F.lit("Cash Over/Short Adjustment").alias("category"), *post(_c("v"), SIGNED))
     )
@@ -337,8 +337,8 @@ class LedgerTrail:
             F.lit("pos_drawer").alias("source"), "c.snapshot_date", "c.line_no", "business_date", "store_number",
             F.lit("Register Audit").alias("category"), F.lit(DEBIT).alias("side"), F.col("c.amount").alias("contribution"),
         )
-        journal = journal_over_short(led.tables.journal().where(led.window.dates("snapshot_date"))).where(~_c("cancelled"))
-        last = journal.groupBy(_c("snapshot_date").alias("business_date"), "store_number").agg(
+        journal = led.window.own_rows(journal_over_short(led.tables.journal()).where(~_c("cancelled")))
+        last = journal.groupBy("business_date", "store_number").agg(
             F.max_by(F.struct("snapshot_date", "line_no", "over_short"), "line_no").alias("c")
         ).join(led.days.select("business_date", "store_number"), ["business_date", "store_number"]).select(
             F.lit("pos_journal").alias("source"), "c.snapshot_date", "c.line_no", "business_date", "store_number",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyspark.operators import attribution as A
 from tallyspark.operators import audit as X
 from tallyspark.operators import ledger as L
+from tallyspark.operators import reconcile, variance
 from tallyspark.plans import reconcile as plan_reconcile
 from tallyspark.plans import sales
 from tallyspark.sources.pos import PosTables, ledger_window
@@ -110,6 +111,15 @@ def three_way_card_check(spark: SparkSession, root: str) -> DataFrame:
     return X.three_way_card_check(sales.daily_sales_ledger(spark, root), plan_reconcile.export_ledger_cells(spark, root))
 
 
+def variance_explanations(spark: SparkSession, root: str) -> DataFrame:
+    """Each in-store card or tip variance against the vendor's export, with the payments that explain it."""
+    led = _ledger(spark, root)
+    categories = [variance.CARD, variance.CARD_TIPS]
+    ours = L.non_zero(led.tender_part(categories))
+    theirs = plan_reconcile.Exports(spark, root).cells().where((F.col("source") == "vendor") & F.col("category").isin(categories))
+    return variance.explain_card_variances(reconcile.compare(ours, theirs), led.attr.paid_tenders(), led.days)
+
+
 def drawer_audit(spark: SparkSession, root: str) -> DataFrame:
     """Every pay-in and payout row with whether and how it counts."""
     led = _ledger(spark, root)

@@ -8,20 +8,24 @@ over and can be passed explicitly.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.operators import attribution as A
 from tallyspark.operators import ledger as L
-from tallyspark.sources import pos
+from tallyspark.session import scratch_path
+from tallyspark.sources import exports, ingest, pos
 from tallyspark.sources.pos import PosTables, ledger_window
+from tallyspark.sources.tables import read_table
 
 DEFAULT_START = "2026-03-01"
 DEFAULT_END = "2026-04-11"
 
 
-def _ledger(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> L.Ledger:
-    window = ledger_window(start, end)
+def _ledger(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END, routes=None) -> L.Ledger:
+    window = ledger_window(start, end, routes=routes)
     return L.Ledger(PosTables(spark, root, window), window)
 
 
@@ -181,9 +185,37 @@ def cash_over_short(spark: SparkSession, root: str, start=DEFAULT_START, end=DEF
     return L.non_zero(_ledger(spark, root, start, end).journal_part())
 
 
-def daily_sales_ledger(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    """All 24 ledger categories of every store-day in long form."""
-    return _ledger(spark, root, start, end).daily()
+def daily_sales_ledger(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END, routes=None) -> DataFrame:
+    """All 24 ledger categories of every store-day in long form.
+
+    When the point-of-sale system delivers several business dates late, in one
+    consolidated snapshot, ``routes`` maps each such date to that snapshot: its
+    store list and journal then stand for all of them.  Journal lines carry no
+    date, so those dates share one cash over/short.
+    """
+    return _ledger(spark, root, start, end, routes).daily()
+
+
+def ledger_csv_export(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """The daily ledger written as the CSV files that other systems load, as those files hold it."""
+    path = path or scratch_path(spark, "ledger-export")
+    exports.write_ledger(daily_sales_ledger(spark, root), path)
+    return exports.read_ledger(spark, path)
+
+
+def snapshot_ingest(
+    spark: SparkSession, root: str, target: str | None = None, start="2026-03-01", end="2026-03-14", force: bool = False
+) -> DataFrame:
+    """Payments of a pay period and the day after it, loaded into a table by snapshot date.
+
+    Returns the target's rows of those dates.  Dates that an earlier run loaded
+    completely are kept unless ``force`` is set.
+    """
+    target = target or scratch_path(spark, "payments")
+    first, last = pos.as_date(start), pos.as_date(end) + dt.timedelta(days=1)
+    dates = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    ingest.load_snapshots(read_table(spark, root, "pos_payments"), target, dates, force)
+    return ingest.read_snapshots(spark, target, "pos_payments").where(F.col("snapshot_date").between(first, last))
 
 
 # Trails, controls and the trial balance ---------------------------------------

@@ -32,6 +32,8 @@ class ScanWindow:
     end: dt.date
     back: int = 3
     ahead: int = 30
+    # Business dates that were delivered in another date's snapshot: (business date, snapshot date).
+    routes: tuple[tuple[dt.date, dt.date], ...] = ()
 
     @property
     def first_snapshot(self) -> dt.date:
@@ -48,13 +50,30 @@ class ScanWindow:
     def dates(self, c="business_date"):
         return F.col(c).between(F.lit(self.start), F.lit(self.end))
 
+    def own_rows(self, rows: DataFrame) -> DataFrame:
+        """``rows`` of the snapshots that belong to dates of the range, with that ``business_date``.
+
+        A date's own snapshot is the one of the same date, or the one it is
+        routed to; a snapshot that serves several dates gives its rows to each.
+        """
+        if not self.routes:
+            return rows.where(self.dates("snapshot_date")).withColumn("business_date", F.col("snapshot_date"))
+        own = {self.start + dt.timedelta(days=i): None for i in range((self.end - self.start).days + 1)}
+        own = {date: date for date in own} | {date: snapshot for date, snapshot in self.routes if date in own}
+        served = F.array(*[F.struct(F.lit(d).alias("date"), F.lit(s).alias("snapshot")) for d, s in own.items()])
+        mine = F.filter(served, lambda x: x["snapshot"] == F.col("snapshot_date"))
+        dates = F.explode(F.transform(mine, lambda x: x["date"])).alias("business_date")
+        return rows.where(F.col("snapshot_date").isin(sorted(set(own.values())))).select("*", dates)
+
 
 def as_date(value) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
 
 
-def ledger_window(start="2026-03-01", end="2026-04-11", back=3, ahead=30) -> ScanWindow:
-    return ScanWindow(as_date(start), as_date(end), back, ahead)
+def ledger_window(start="2026-03-01", end="2026-04-11", back=3, ahead=30, routes=None) -> ScanWindow:
+    """``routes`` maps business dates to the snapshot that delivered them, where that is another date's."""
+    pairs = tuple(sorted((as_date(d), as_date(s)) for d, s in (routes or {}).items()))
+    return ScanWindow(as_date(start), as_date(end), back, ahead, pairs)
 
 
 def _source(df: DataFrame) -> list:

@@ -27,15 +27,17 @@ def _drawer(spark, rows):
     return pos.clean_drawer_events(spark.createDataFrame(rows, schema))
 
 
-def test_register_count_is_last_non_void_row(spark):
+def test_register_count_is_the_last_one_delivered(spark):
+    # Store 3 counts twice at closing time and once more in a late delivery that is voided; store 4 has a void only.
+    late = dt.date(2026, 3, 4)
     rows = [
-        (D0, 1, "1", "a", "2026-03-01 21:00:00", None, "Register Audit", "Void", "377"),
-        (D0, 2, "1", "b", "2026-03-01 21:05:00", None, "Register Audit", "Inserted", "338"),
-        (D0, 3, "1", "c", "2026-03-01 21:10:00", None, "Register Audit", "Inserted", "395"),
-        (D0, 4, "1", "d", "2026-03-01 21:10:00", None, "Register Audit", "Inserted", "378"),
+        (D0, 31, "3", "c-1", "2026-03-01 22:00:00", None, "Register Audit", "Inserted", "61.25"),
+        (D0, 30, "3", "c-2", "2026-03-01 22:00:00", None, "Register Audit", None, "59"),
+        (late, 2, "3", "c-3", "2026-03-01 22:10:00", None, "Register Audit", " Void", "70"),
+        (D0, 40, "4", "c-1", "2026-03-01 20:30:00", None, "Register Audit", "Void", "15"),
     ]
     out = L.register_counts(_drawer(spark, rows)).collect()
-    assert [(r.category, r.debit) for r in out] == [("Register Audit", Decimal("378.00"))]
+    assert [(r.store_id, r.category, r.debit) for r in out] == [("3", "Register Audit", Decimal("61.25"))]
 
 
 def test_pay_ins_are_cancelled_by_their_own_void_only(spark):
@@ -54,19 +56,24 @@ def test_pay_ins_are_cancelled_by_their_own_void_only(spark):
     assert {r.store_id: r.credit for r in sums.collect()} == {"5": Decimal("80.00"), "6": Decimal("7.25")}
 
 
-def test_journal_over_short_skips_cancelled_recounts(spark):
+def test_journal_over_short_of_the_last_real_count(spark):
+    # Store 12 is 2.40 short at noon and 1.15 short at closing, then a recount is cancelled.
+    # Store 13 has one cancelled recount only; store 14's amount can't be read, so its count is real.
     schema = "snapshot_date date, line_no long, Store_Number string, Action string, Amount string, Comments string"
     raw = spark.createDataFrame(
         [
-            (D0, 1, "7001", "Register Audit", "338", "Register #1: Over/Short: 0.31"),
-            (D0, 2, "7001", "Register Audit", "395", "Register #1: Over/Short: 395"),
-            (D0, 3, "7001", " Register Audit ", "378", "Register #1: Over/Short: 378"),
-            (D0, 4, "7001", "Register Audit", "x", None),
+            (D0, 7, "12", "Register Audit", "120", "Register #4: Over/Short: -2.40"),
+            (D0, 8, "12", "Drawer Opened", "0", "Register #4: Over/Short: 99"),
+            (D0, 9, " 12", "Register Audit", "205.5", "Register #1: Over/Short: -1.15"),
+            (D0, 15, "12", "Register Audit ", "206", "Register #1: Over/Short: 206.00"),
+            (D0, 16, "13", "Register Audit", "44", "Register #1: Over/Short: 44"),
+            (D0, 17, "14", "Register Audit", "N/A", "Register #1: Over/Short: 3"),
+            (D0, 18, "14", "Register Audit", "80", "counted again"),
         ],
         schema,
     )
     out = L.cash_over_short_by_number(pos.clean_journal(raw), pos.ledger_window()).collect()
-    assert [(r.debit, r.credit) for r in out] == [(Decimal("0.00"), Decimal("0.31"))]
+    assert {r.store_number: (r.debit, r.credit) for r in out} == {"12": (Decimal("1.15"), Decimal(0)), "14": (Decimal(0), Decimal(3))}
 
 
 def test_money_and_time_parsing(spark):
@@ -132,10 +139,11 @@ def test_royalty_rounding(spark):
     periods = R.weeks(spark, D0, D0 + dt.timedelta(days=6))
     fees = R.period_fees(daily, periods).collect()[0]
     assert fees.royalty_fee == Decimal("19.52")
-    big = spark.createDataFrame([(Decimal("56935.16"), Decimal("15126.50"))], "a decimal(18,2), b decimal(18,2)")
-    r = big.select(R.fee(F.col("a"), R.ROYALTY_RATE).alias("r"), R.fee(F.col("a"), R.ADVERTISING_RATE).alias("ad"),
-                   R.fee(F.col("a"), R.MEDIA_RATE).alias("m"), R.fee(F.col("b"), R.ADVERTISING_RATE).alias("tie")).collect()[0]
-    assert (r.r, r.ad, r.m, r.tie) == (Decimal("3700.79"), Decimal("569.35"), Decimal("2277.41"), Decimal("151.27"))
+    # 1 % of 250.50 lies between two cents and is rounded up.
+    sales = spark.createDataFrame([(Decimal("8412.30"), Decimal("250.50"))], "a decimal(18,2), b decimal(18,2)")
+    r = sales.select(R.fee(F.col("a"), R.ROYALTY_RATE).alias("r"), R.fee(F.col("a"), R.ADVERTISING_RATE).alias("ad"),
+                     R.fee(F.col("a"), R.MEDIA_RATE).alias("m"), R.fee(F.col("b"), R.ADVERTISING_RATE).alias("tie")).collect()[0]
+    assert (r.r, r.ad, r.m, r.tie) == (Decimal("546.80"), Decimal("84.12"), Decimal("336.49"), Decimal("2.51"))
 
 
 def test_fee_journal_balances(spark):

@@ -334,7 +334,7 @@ def drawer_audit(drawer: DataFrame, days: DataFrame) -> DataFrame:
     )
     return rows.select(
         "business_date", "store_number", "snapshot_date", "line_no", "type_name", "transaction_id",
-        status.alias("status"), contribution.cast(MONEY).alias("contribution"),
+        status.alias("status"), contribution.cast(MONEY).alias("contribution"), "create_time",
     )
 
 

@@ -331,3 +331,124 @@ def merge_continuations(raw: DataFrame, text_cols: list) -> DataFrame:
             out.append(F.col(f"_h.{c}").alias(c))
     out.append(F.col("continued"))
     return merged.select(*out)
+
+
+ADJUSTMENT_GRADES = ["close", "not close", "no value", "store-day not found"]
+
+
+def expected_adjustments(raw: DataFrame, start, end) -> DataFrame:
+    """Typed adjustments of a range; rows without a store, a side or an amount other than zero are left out."""
+    rows = raw.select(
+        "file_name", "line_no", P.store_key("store_text").alias("store_number"), P.parse_any_date("date_text").alias("business_date"),
+        F.lower(P.trim_text("side")).alias("side"), P.parse_dollars("amount").alias("expected"),
+    )
+    return rows.where(
+        F.col("store_number").isNotNull() & F.col("side").isin("debit", "credit") & (F.col("expected") != 0)
+        & F.col("business_date").between(F.lit(start), F.lit(end))
+    )
+
+
+def check_adjustments(expected: DataFrame, cells: DataFrame, listed_numbers: DataFrame, close="1.00") -> DataFrame:
+    """Look up each expected register adjustment in a ledger's cells and grade it.
+
+    ``close`` is the largest difference of an amount graded close, ``exact`` marks
+    those without any.  ``no value`` means that the store-day has no adjustment on
+    that side, ``store-day not found`` that the store is not one of ours.
+    """
+    keys = ["business_date", "store_number"]
+    found = cells.where(F.col("category") == REGISTER_ADJUSTMENT).select(*keys, "debit", "credit")
+    rows = expected.join(listed_numbers.withColumn("_listed", F.lit(True)), "store_number", "left").join(found, keys, "left")
+    value = F.coalesce(F.when(F.col("side") == "debit", F.col("debit")).otherwise(F.col("credit")), F.lit(0)).cast(MONEY)
+    difference = (value - F.col("expected")).cast(MONEY)
+    grade = (
+        F.when(F.col("_listed").isNull(), "store-day not found")
+        .when(value == 0, "no value")
+        .when(F.abs(difference) <= F.lit(close).cast(MONEY), "close")
+        .otherwise("not close")
+    )
+    looked_up = F.when(F.col("_listed"), value)
+    return rows.select(
+        "file_name", "line_no", *keys, "side", "expected", looked_up.alias("found"),
+        F.when(F.col("_listed"), difference).alias("difference"), grade.alias("grade"),
+        F.coalesce(F.col("_listed") & (difference == 0), F.lit(False)).alias("exact"),
+    )
+
+
+def adjustment_totals(checked: DataFrame) -> DataFrame:
+    """Counts and amounts per grade, and over all grades (``grade`` null)."""
+    return checked.groupingSets([["grade"], []], "grade").agg(
+        F.count("*").alias("adjustments"), F.count_if("exact").alias("exact"), F.count_distinct("business_date", "store_number").alias("store_days"),
+        F.coalesce(F.sum("expected"), F.lit(0)).cast(MONEY).alias("expected"), F.coalesce(F.sum("found"), F.lit(0)).cast(MONEY).alias("found"),
+    )
+
+
+ONLINE_CARD = "Online Credit card"
+ONLINE_CARD_MEMOS = ["Online Credit card", "Daily Sales: Online Credit card"]
+
+
+def route_by_memo(scoped: DataFrame) -> DataFrame:
+    """Per cell of online card sales, the lines whose memo names them and those set aside.
+
+    Other deposits are booked under the same category; only their memo differs.
+    """
+    kept = F.coalesce(F.col("memo").isin(ONLINE_CARD_MEMOS), F.lit(False))
+
+    def total(side: str, when: Column) -> Column:
+        return F.coalesce(F.sum(F.when(when, F.col(side))), F.lit(0)).cast(MONEY)
+
+    return scoped.where(F.col("category") == ONLINE_CARD).groupBy("source", "business_date", "store_number").agg(
+        total("debit", kept).alias("kept_debit"), total("credit", kept).alias("kept_credit"),
+        total("debit", ~kept).alias("aside_debit"), total("credit", ~kept).alias("aside_credit"), F.count_if(~kept).alias("aside_lines"),
+    )
+
+
+def late_entries_in_export(audited: DataFrame, cells: DataFrame) -> DataFrame:
+    """Whether an export holds drawer entries made after their business date once, twice or not at all.
+
+    ``audited`` are the rows of ``audit.drawer_audit``.  An entry is a transaction
+    id with a counted row and no netted void, however often it was delivered; rows
+    without an id are entries of their own.
+    """
+    keys = ["business_date", "store_number"]
+    own = F.when(F.coalesce("transaction_id", F.lit("")) == "", F.struct("snapshot_date", "line_no"))
+    first = F.when(F.col("status") == "counted", F.struct("snapshot_date", "line_no", "contribution", "create_time"))
+    entries = audited.groupBy(*keys, "type_name", "transaction_id", own.alias("own")).agg(
+        F.min(first).alias("e"), F.bool_or(F.col("status") == "void_netted").alias("netted")
+    ).where(F.col("e").isNotNull() & ~F.col("netted"))
+    late = F.coalesce(F.to_date("e.create_time") > F.col("business_date"), F.lit(False))
+    category = F.when(F.col("type_name") == "Payins", "Payin").otherwise("Payout")
+    sums = entries.groupBy(*keys, category.alias("category")).agg(
+        F.count_if(late).alias("late_entries"), F.coalesce(F.sum(F.when(late, F.col("e.contribution"))), F.lit(0)).cast(MONEY).alias("late_amount"),
+        F.sum("e.contribution").cast(MONEY).alias("pos_amount"),
+    ).where(F.col("late_entries") > 0)
+    theirs = cells.where(F.col("source") == "vendor").select(*keys, "category", (F.col("debit") + F.col("credit")).alias("_vendor"))
+    vendor, pos, late_sum = F.coalesce("_vendor", F.lit(0)).cast(MONEY), F.col("pos_amount"), F.col("late_amount")
+    status = F.when(vendor == pos, "included").when(vendor == pos - late_sum, "missing").when(vendor == pos + late_sum, "duplicated").otherwise("other")
+    return sums.join(theirs, [*keys, "category"], "left").select(
+        *keys, "category", "late_entries", "late_amount", "pos_amount", vendor.alias("vendor_amount"), status.alias("status")
+    )
+
+
+def comparison_readiness(dates: DataFrame, present: DataFrame, required: list[str], stores: DataFrame, cells: DataFrame) -> DataFrame:
+    """What each of ``dates`` still lacks before its ledger can be compared.
+
+    ``present`` names the tables (``name``) that have rows in a date's snapshot,
+    ``stores`` the store-days that both exports must hold.  The journal is optional.
+    """
+    tables = present.groupBy("business_date").agg(F.collect_set("name").alias("_names"))
+    empty = F.array().cast("array<string>")
+    both = stores.select("business_date", "store_number", F.explode(F.array(F.lit("vendor"), F.lit("books"))).alias("source"))
+    gaps = both.join(cells, ["business_date", "store_number", "source"], "left_anti").groupBy("business_date").agg(
+        *[F.array_sort(F.collect_set(F.when(F.col("source") == s, F.col("store_number")))).alias(f"{s}_missing") for s in ("vendor", "books")]
+    )
+    names = F.coalesce("_names", empty)
+    lists = {
+        "missing_tables": F.array_sort(F.array_except(F.array(*[F.lit(t) for t in required]), names)),
+        "vendor_missing": F.coalesce("vendor_missing", empty),
+        "books_missing": F.coalesce("books_missing", empty),
+    }
+    ready = (F.size(lists["missing_tables"]) == 0) & (F.size(lists["vendor_missing"]) == 0) & (F.size(lists["books_missing"]) == 0)
+    return dates.join(tables, "business_date", "left").join(gaps, "business_date", "left").select(
+        "business_date", lists["missing_tables"].alias("missing_tables"), F.array_contains(names, "pos_journal").alias("has_journal"),
+        lists["vendor_missing"].alias("vendor_missing"), lists["books_missing"].alias("books_missing"), ready.alias("ready"),
+    )

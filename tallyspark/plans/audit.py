@@ -123,7 +123,7 @@ def variance_explanations(spark: SparkSession, root: str) -> DataFrame:
 def drawer_audit(spark: SparkSession, root: str) -> DataFrame:
     """Every pay-in and payout row with whether and how it counts."""
     led = _ledger(spark, root)
-    return X.drawer_audit(led.drawer_events(), led.days)
+    return X.drawer_audit(led.drawer_events(), led.days).drop("create_time")
 
 
 def register_recount_audit(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.operators import audit as X
+from tallyspark.operators import ledger as L
 from tallyspark.operators import reconcile as C
 from tallyspark.plans import sales
 from tallyspark.sources import pos
@@ -114,3 +116,46 @@ def export_validation(spark: SparkSession, root: str) -> DataFrame:
     """Reject exports that are empty after filtering or hold no expected category."""
     ex = Exports(spark, root)
     return C.validate_exports(ex.mapped, ex.scoped())
+
+
+def _checked_adjustments(spark: SparkSession, root: str) -> DataFrame:
+    ex = Exports(spark, root)
+    expected = C.expected_adjustments(read_table(spark, root, "expected_adjustments"), ex.start, ex.end)
+    return C.check_adjustments(expected, ex.cells().where(F.col("source") == "vendor"), ex.listed_numbers())
+
+
+def adjustment_check(spark: SparkSession, root: str) -> DataFrame:
+    """Register adjustments that finance expects, looked up in the vendor's export and graded."""
+    return _checked_adjustments(spark, root)
+
+
+def adjustment_check_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and amounts of the expected adjustments per grade and overall."""
+    return C.adjustment_totals(_checked_adjustments(spark, root))
+
+
+def online_memo_routing(spark: SparkSession, root: str) -> DataFrame:
+    """Online card lines of both exports, and the other deposits booked under their category."""
+    return C.route_by_memo(Exports(spark, root).scoped())
+
+
+def retroactive_drawer_check(spark: SparkSession, root: str) -> DataFrame:
+    """Drawer entries made after their business date against the vendor's export."""
+    window = pos.ledger_window(DEFAULT_START, DEFAULT_END)
+    led = L.Ledger(pos.PosTables(spark, root, window), window)
+    return C.late_entries_in_export(X.drawer_audit(led.drawer_events(), led.days), export_ledger_cells(spark, root))
+
+
+def comparison_readiness(spark: SparkSession, root: str) -> DataFrame:
+    """Tables and exported stores that each business date still lacks."""
+    days = (DEFAULT_END - DEFAULT_START).days + 1
+    dates = spark.range(days).select(F.date_add(F.lit(DEFAULT_START), F.col("id").cast("int")).alias("business_date"))
+    required = ["pos_stores", "pos_tickets", "pos_ticket_lines", "pos_payments", "pos_drawer"]
+    present = None
+    for name in [*required, "pos_journal"]:
+        rows = read_table(spark, root, name).where(F.col("snapshot_date").between(DEFAULT_START, DEFAULT_END))
+        found = rows.select(F.col("snapshot_date").alias("business_date"), F.lit(name).alias("name")).distinct()
+        present = found if present is None else present.unionByName(found)
+    stores = pos.clean_stores(read_table(spark, root, "pos_stores")).where(F.coalesce("store_number", F.lit("")) != "")
+    stores = stores.select(F.col("snapshot_date").alias("business_date"), "store_number").distinct()
+    return C.comparison_readiness(dates, present, required, stores, export_ledger_cells(spark, root))

@@ -74,6 +74,25 @@ REPORT_PAGES_SCHEMA = T.StructType(
     ]
 )
 
+PERIOD_PAGES_SCHEMA = T.StructType(
+    [T.StructField("page_id", T.LongType()), T.StructField("kind", _S), T.StructField("path", _S), T.StructField("saved_at", T.TimestampNTZType())]
+    + [T.StructField(c, _S) for c in ("requested_store", "requested_start", "requested_end", "requested_employee", "html")]
+)
+
+RAW_FILES_SCHEMA = T.StructType(
+    [
+        T.StructField("file_id", T.LongType()),
+        T.StructField("kind", _S),
+        T.StructField("path", _S),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
+
+EXPECTED_ADJUSTMENTS_SCHEMA = T.StructType(
+    [T.StructField("file_name", _S), T.StructField("line_no", T.LongType())]
+    + [T.StructField(c, _S) for c in ("store_text", "date_text", "side", "amount")]
+)
+
 _D = T.DoubleType()
 _CARD = T.StructType([T.StructField(n, _D) for n in ("saleAmount", "tipAmount", "depositAmount")])
 _ONLINE = T.StructType([T.StructField(n, _D) for n in ("saleAmount", "tipAmount", "wldTipAmount", "depositAmount")])
@@ -147,6 +166,9 @@ SCHEMAS = dict(POS_SCHEMAS)
 SCHEMAS["ledger_export"] = LEDGER_EXPORT_SCHEMA
 SCHEMAS["payroll_export"] = PAYROLL_EXPORT_SCHEMA
 SCHEMAS["report_pages"] = REPORT_PAGES_SCHEMA
+SCHEMAS["period_pages"] = PERIOD_PAGES_SCHEMA
+SCHEMAS["raw_files"] = RAW_FILES_SCHEMA
+SCHEMAS["expected_adjustments"] = EXPECTED_ADJUSTMENTS_SCHEMA
 
 
 def table_path(root: str, name: str) -> str:

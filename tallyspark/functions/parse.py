@@ -53,59 +53,32 @@ def parse_exact_false(c) -> Column:
     return F.coalesce(trim_text(c) == "False", F.lit(False))
 
 
-def parse_any_case_bool(c) -> Column:
-    """Case-insensitive boolean: true/false in any case, otherwise null."""
-    t = F.lower(trim_text(c))
-    return F.when(t == "true", True).when(t == "false", False)
-
-
-# Time layouts found in POS exports. Each is matched with a strict regular
-# expression and assembled with try_make_timestamp_ntz, so parsing never
-# depends on the session time zone or on daylight-saving gaps.
+# Time layouts found in POS exports.  A strict regular expression picks the
+# layout, one replacement turns it into ISO text, and a cast without time zone
+# reads it, so parsing never depends on the session's zone or on daylight saving.
 ISO_SECONDS = "iso"  # yyyy-MM-dd HH:mm:ss
 US_24_MINUTES = "us24"  # M/d/yyyy H:mm
 US_12_SECONDS = "us12"  # M/d/yyyy h:mm:ss AM/PM
 
-_ISO_RE = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
-_US24_RE = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
-_US12_RE = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2}) ([AaPp][Mm])$"
-
-
-def _group(t: Column, pattern: str, i: int) -> Column:
-    return F.regexp_extract(t, pattern, i).try_cast("int")
-
-
-def _groups(t: Column, pattern: str, n: int) -> list:
-    """Integer capture groups 1..n of pattern (index 0 is unused)."""
-    return [None] + [_group(t, pattern, i) for i in range(1, n + 1)]
+_ISO_RE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+_US24_RE = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}:\d{2})$"
+_US12_RE = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (0?[1-9]|1[0-2])(:\d{2}:\d{2}) [AaPp][Mm]$"
 
 
 def _iso(t: Column) -> Column:
-    g = _groups(t, _ISO_RE, 6)
-    return F.when(
-        t.rlike(_ISO_RE),
-        F.try_make_timestamp_ntz(g[1], g[2], g[3], g[4], g[5], g[6]),
-    )
+    return F.when(t.rlike(_ISO_RE), t.try_cast("timestamp_ntz"))
 
 
 def _us24(t: Column) -> Column:
-    g = _groups(t, _US24_RE, 5)
-    hour = g[4]
-    return F.when(
-        t.rlike(_US24_RE) & hour.between(0, 23),
-        F.try_make_timestamp_ntz(g[3], g[1], g[2], hour, g[5], F.lit(0)),
-    )
+    return F.when(t.rlike(_US24_RE), F.regexp_replace(t, _US24_RE, "$3-$1-$2 $4:00").try_cast("timestamp_ntz"))
 
 
 def _us12(t: Column) -> Column:
-    g = _groups(t, _US12_RE, 6)
-    hour12 = g[4]
-    pm = F.upper(F.regexp_extract(t, _US12_RE, 7)) == "PM"
-    hour = F.when(hour12 == 12, 0).otherwise(hour12) + F.when(pm, 12).otherwise(0)
-    return F.when(
-        t.rlike(_US12_RE) & hour12.between(1, 12),
-        F.try_make_timestamp_ntz(g[3], g[1], g[2], hour, g[5], g[6]),
-    )
+    time = F.regexp_replace(t, _US12_RE, "$3-$1-$2 $4$5").try_cast("timestamp_ntz")
+    # 12 AM is midnight and 12 PM noon.
+    noon = F.regexp_like(t, F.lit(r" 12:\d{2}:"))
+    shift = F.when(F.upper(t).endswith("PM") & ~noon, 12).when(F.upper(t).endswith("AM") & noon, -12).otherwise(0)
+    return F.when(t.rlike(_US12_RE), F.timestamp_add("HOUR", shift, time))
 
 
 _LAYOUTS = {ISO_SECONDS: _iso, US_24_MINUTES: _us24, US_12_SECONDS: _us12}
@@ -117,27 +90,20 @@ def parse_time(c, layouts=(ISO_SECONDS,)) -> Column:
     return F.coalesce(*[_LAYOUTS[name](t) for name in layouts]) if len(layouts) > 1 else _LAYOUTS[layouts[0]](t)
 
 
-def _midnight(year: Column, month: Column, day: Column) -> Column:
-    z = F.lit(0)
-    return F.try_make_timestamp_ntz(year, month, day, z, z, z)
-
-
 _US_DATE_RE = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
-_ISO_DATE_RE = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
+_ISO_DATE_RE = r"^(\d{4}-\d{1,2}-\d{1,2})(?s:.*)$"
 
 
 def parse_us_date(c) -> Column:
     """Date from M/d/yyyy (one- or two-digit month and day), else null."""
     t = trim_text(c)
-    g = _groups(t, _US_DATE_RE, 3)
-    return F.when(t.rlike(_US_DATE_RE), _midnight(g[3], g[1], g[2])).cast("date")
+    return F.when(t.rlike(_US_DATE_RE), F.regexp_replace(t, _US_DATE_RE, "$3-$1-$2").try_cast("date"))
 
 
 def parse_iso_date(c) -> Column:
     """Date from yyyy-M-d (optionally followed by a time), else null."""
-    t = F.regexp_extract(trim_text(c), r"^(\d{4}-\d{1,2}-\d{1,2})", 1)
-    g = _groups(t, _ISO_DATE_RE, 3)
-    return F.when(t.rlike(_ISO_DATE_RE), _midnight(g[1], g[2], g[3])).cast("date")
+    t = trim_text(c)
+    return F.when(t.rlike(_ISO_DATE_RE), F.regexp_replace(t, _ISO_DATE_RE, "$1").try_cast("date"))
 
 
 # English month names, as spelled out in exports that write dates like
@@ -148,21 +114,16 @@ MONTH_NAMES = [
 ]
 
 _NAMED_DATE_RE = r"^([A-Za-z]+)\.? +(\d{1,2}),? +(\d{4})$"
+_MONTHS = {name: str(i) for i, month in enumerate(MONTH_NAMES, start=1) for name in (month, month[:3])}
 
 
 def parse_named_date(c) -> Column:
     """Date from 'Month d, yyyy' (full or three-letter month), else null."""
     t = trim_text(c)
-    name = F.lower(F.regexp_extract(t, _NAMED_DATE_RE, 1))
-    month = F.lit(None).cast("int")
-    for i, m in enumerate(MONTH_NAMES, start=1):
-        month = F.when((name == m) | (name == m[:3]), F.lit(i)).otherwise(month)
-    day = _group(t, _NAMED_DATE_RE, 2)
-    year = _group(t, _NAMED_DATE_RE, 3)
-    return F.when(
-        t.rlike(_NAMED_DATE_RE),
-        _midnight(year, month, day),
-    ).cast("date")
+    numbers = F.create_map(*[F.lit(x) for pair in _MONTHS.items() for x in pair])
+    month = F.try_element_at(numbers, F.lower(F.regexp_extract(t, _NAMED_DATE_RE, 1)))
+    iso = F.concat(F.regexp_replace(t, _NAMED_DATE_RE, "$3-"), month, F.regexp_replace(t, _NAMED_DATE_RE, "-$2"))
+    return F.when(t.rlike(_NAMED_DATE_RE), iso.try_cast("date"))
 
 
 def parse_serial_date(c, epoch: str = "1899-12-30") -> Column:

@@ -83,22 +83,23 @@ def store_id_mapping(stores: DataFrame, tickets: DataFrame) -> DataFrame:
 
 
 def payment_pairs(payments: DataFrame, window: ScanWindow) -> DataFrame:
-    """Distinct (snapshot, ticket, business_date) with a payment dated in range."""
-    return (
-        payments.where(window.snapshots() & window.dates())
-        .select("snapshot_date", "ticket_number", "business_date")
-        .distinct()
-    )
+    """Distinct (snapshot, ticket, business_date) with a payment dated in range.
 
-
-def _collapse(rows: DataFrame, value_cols: list) -> DataFrame:
-    """Collapse rows equal in every column but line_no within one snapshot."""
-    return rows.groupBy("snapshot_date", *value_cols).agg(F.min("line_no").alias("line_no"))
+    Dealt out by snapshot and ticket, as the joins with it need it.
+    """
+    dated = payments.where(window.snapshots() & window.dates()).select("snapshot_date", "ticket_number", "business_date")
+    return dated.repartition("snapshot_date", "ticket_number").distinct()
 
 
 def attribute(rows: DataFrame, pairs: DataFrame, value_cols: list) -> DataFrame:
-    """Give each collapsed row one copy per payment date of its own snapshot."""
-    return _collapse(rows, value_cols).join(pairs, ["snapshot_date", "ticket_number"])
+    """One copy of each row per payment date of its own snapshot.
+
+    Rows equal in every column but line_no collapse within a snapshot.  They are
+    already dealt out by snapshot and ticket for the join, so collapsing them
+    needs no further shuffle.
+    """
+    copies = rows.join(pairs, ["snapshot_date", "ticket_number"])
+    return copies.groupBy("snapshot_date", *value_cols, "business_date").agg(F.min("line_no").alias("line_no"))
 
 
 def refunded_on_own_date(tickets: DataFrame) -> DataFrame:
@@ -219,29 +220,23 @@ class Attribution:
         )
 
 
-def online_refund_keys(flags: DataFrame, tenders: DataFrame) -> DataFrame:
+def online_refund_keys(tenders: DataFrame) -> DataFrame:
     """Refunded online tickets with a tokenized (tlen 32) payment that date."""
-    tokenized = tenders.where(F.col("tlen") == 32).select("business_date", "store_id", "ticket_number")
-    return (
-        flags.where(F.col("refund") & F.col("online"))
-        .select("business_date", "store_id", "ticket_number")
-        .join(tokenized, ["business_date", "store_id", "ticket_number"], "left_semi")
-    )
+    tokenized = tenders.where((F.col("tlen") == 32) & F.col("refund") & F.col("online") & F.col("store_id").isNotNull())
+    return tokenized.select("business_date", "store_id", "ticket_number").distinct()
 
 
-def mark_cards(tenders: DataFrame, online_refunds: DataFrame) -> DataFrame:
+def mark_cards(tenders: DataFrame) -> DataFrame:
     """Add online_refund, card_row, card_rows and eligible to paid tenders.
 
     A type-14 row is eligible when settled (status 4), or open (status 2)
     and the only card row of its ticket and payment date across snapshots.
     """
-    refunds = online_refunds.withColumn("online_refund", F.lit(True))
-    t = tenders.join(refunds, ["business_date", "store_id", "ticket_number"], "left").withColumn(
-        "online_refund", F.coalesce(F.col("online_refund"), F.lit(False))
-    )
+    per_ticket = Window.partitionBy("store_id", "ticket_number", "business_date")
+    refunded = F.col("refund") & F.col("online") & F.col("store_id").isNotNull()
+    t = tenders.withColumn("online_refund", refunded & F.bool_or(F.col("tlen") == 32).over(per_ticket))
     card_row = (F.col("payment_type_id") == "14") & ~F.col("gift_sale") & ~F.col("online_refund")
     t = t.withColumn("card_row", F.coalesce(card_row, F.lit(False)))
-    per_ticket = Window.partitionBy("store_id", "ticket_number", "business_date")
     t = t.withColumn("card_rows", F.count_if(F.col("card_row")).over(per_ticket))
     status = F.col("processing_status_id")
     eligible = (status == "4") | ((status == "2") & (F.col("card_rows") == 1))

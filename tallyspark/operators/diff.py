@@ -145,3 +145,40 @@ def delivery_verdicts(rows: DataFrame, raw_cols: list, date_col: str = "snapshot
         right_rows.cast("bigint").alias("right_rows"), F.coalesce("trim_removed", F.lit(0)).cast("bigint").alias("rows_removed"),
         F.coalesce("trim_added", F.lit(0)).cast("bigint").alias("rows_added"),
     )
+
+
+def diff_files(files: DataFrame, left: str, right: str) -> DataFrame:
+    """Verdict per file of two deliveries of a folder, with the rows that went and came.
+
+    ``files`` has ``path`` and ``content``; paths start with the delivery's name,
+    ``left`` or ``right``.  In order: only_left, only_right, identical (byte for
+    byte), headers_changed, rows_changed, else formatting_changed: the files differ
+    only in row order, line ends, a byte-order mark or blank fields at the end of
+    rows.  Only files that are not identical are split into rows.
+    """
+    side = F.substring_index("path", "/", 1)
+    rows = files.select(F.expr("substr(path, instr(path, '/') + 1)").alias("file"), side.alias("side"), "content").where(side.isin(left, right))
+    per_file = rows.groupBy("file").agg(
+        F.bool_or(F.col("side") == left).alias("has_left"), F.bool_or(F.col("side") == right).alias("has_right"),
+        F.count_distinct(F.sha2("content", 256)).alias("versions"),
+    )
+    changed = per_file.where(F.col("has_left") & F.col("has_right") & (F.col("versions") > 1)).select("file")
+    text = F.regexp_replace(F.decode("content", "UTF-8"), "^\ufeff", "")
+    lines = rows.join(changed, "file", "left_semi").select("file", "side", F.posexplode(F.split(text, r"\r?\n")).alias("at", "line"))
+    lines = lines.withColumn("line", F.regexp_replace("line", r"[\s|]+$", "")).where(F.col("line") != "")
+    # Rows are compared as a multiset; position 0 keeps the header apart.
+    counts = lines.groupBy("file", (F.col("at") == 0).alias("header"), "line").agg(
+        F.count_if(F.col("side") == left).alias("l"), F.count_if(F.col("side") == right).alias("r")
+    )
+    removed, added = F.greatest(F.col("l") - F.col("r"), F.lit(0)), F.greatest(F.col("r") - F.col("l"), F.lit(0))
+    body = ~F.col("header")
+    changes = counts.groupBy("file").agg(
+        F.bool_or(F.col("header") & (F.col("l") != F.col("r"))).alias("new_header"),
+        F.sum(F.when(body, removed)).alias("rows_removed"), F.sum(F.when(body, added)).alias("rows_added"),
+    )
+    n = {c: F.coalesce(c, F.lit(0)) for c in ("rows_removed", "rows_added")}
+    verdict = (
+        F.when(~F.col("has_right"), "only_left").when(~F.col("has_left"), "only_right").when(F.col("versions") == 1, "identical")
+        .when(F.col("new_header"), "headers_changed").when(n["rows_removed"] + n["rows_added"] > 0, "rows_changed").otherwise("formatting_changed")
+    )
+    return per_file.join(changes, "file", "left").select("file", verdict.alias("verdict"), *[v.alias(c) for c, v in n.items()])

@@ -233,9 +233,7 @@ class Ledger:
         return self.attr.flags()
 
     def tenders(self) -> DataFrame:
-        flags = self.flags()
-        tenders = self.attr.paid_tenders(flags)
-        return A.mark_cards(tenders, A.online_refund_keys(flags, tenders))
+        return A.mark_cards(self.attr.paid_tenders())
 
     def line_part(self, categories=None) -> DataFrame:
         rules = _pick(line_rules(), categories)

@@ -76,7 +76,13 @@ def key_inference(spark: SparkSession, root: str, left_date=None, right_date=Non
     return D.infer_key(raw, "snapshot_date", TICKET_KEY_CANDIDATES)
 
 
-def file_diff_summary(spark: SparkSession, root: str, table: str = "pos_tickets") -> DataFrame:
+def file_diff_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Verdict per snapshot file that was delivered twice, as original and as updated folder."""
+    files = read_table(spark, root, "raw_files").where(F.col("kind") == "snapshot")
+    return D.diff_files(files, "original", "updated")
+
+
+def ticket_delivery_verdicts(spark: SparkSession, root: str, table: str = "pos_tickets") -> DataFrame:
     """Verdict per pair of consecutive deliveries of one table."""
     raw = read_table(spark, root, table)
     cols = [f.name for f in POS_SCHEMAS[table].fields if f.name not in ("snapshot_date", "line_no")]

@@ -104,9 +104,7 @@ def paid_tenders(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAUL
 
 def online_refund_tickets(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Refunded online tickets paid with a tokenized card."""
-    led = _ledger(spark, root, start, end)
-    flags = led.flags()
-    return A.online_refund_keys(flags, led.attr.paid_tenders(flags))
+    return A.online_refund_keys(_ledger(spark, root, start, end).attr.paid_tenders())
 
 
 def eligible_card_payments(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:

@@ -1,19 +1,21 @@
 """Incremental runs as snapshots arrive, with Structured Streaming checkpoints.
 
 Snapshots land as folders partitioned by ``snapshot_date`` under one root
-per table (``<root>/<table>/snapshot_date=YYYY-MM-DD/``).  A file stream over
-one table tracks which snapshots have arrived; the checkpoint makes a rerun
-after a stop skip snapshots already applied.
+per table (``<root>/<table>/snapshot_date=YYYY-MM-DD/``).  File streams over the
+tables track which snapshots have arrived; the checkpoint makes a rerun after a
+stop skip files already applied.
 
 Totals can go down when a later snapshot voids, refunds or settles earlier
 rows, so the ledger and drawer jobs restate whole business dates: each
 micro-batch finds the dates its snapshots touch and recomputes them from all
 snapshots arrived so far, overwriting exactly those date partitions of the
-target (and removing partitions whose result became empty).
+target (and emptying partitions whose result has no rows left).
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,20 +80,8 @@ def _dates(df: DataFrame, col: str) -> list:
     return [r[0] for r in df.select(col).where(F.col(col).isNotNull()).distinct().collect()]
 
 
-def _remove_partitions(spark: SparkSession, target: str, column: str, dates) -> None:
-    """Delete date partitions of a target this job writes, for dates now empty."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for d in dates:
-        path = jvm.org.apache.hadoop.fs.Path(f"{target.rstrip('/')}/{column}={d.isoformat()}")
-        fs = path.getFileSystem(conf)
-        if fs.exists(path):
-            fs.delete(path, True)
-
-
 def restate_dates(result: DataFrame, target: str, column: str, dates) -> None:
-    """Overwrite the target's partitions of ``dates`` with ``result``; clear the empty ones."""
-    spark = result.sparkSession
+    """Overwrite the target's partitions of ``dates`` with ``result``; those without rows become empty."""
     written = set(_dates(result.select(column), column)) if dates else set()
     (
         result.write.mode("overwrite")
@@ -99,10 +89,23 @@ def restate_dates(result: DataFrame, target: str, column: str, dates) -> None:
         .partitionBy(column)
         .parquet(target)
     )
-    _remove_partitions(spark, target, column, [d for d in dates if d not in written])
+    # A dynamic overwrite leaves partitions alone that have no new rows.
+    for date in dates:
+        if date not in written:
+            empty = result.where(F.lit(False)).drop(column).coalesce(1)
+            empty.write.mode("overwrite").parquet(f"{target.rstrip('/')}/{column}={date.isoformat()}")
+
 
+def change_feed(spark: SparkSession, root: str, tables: list[str], files_per_trigger: int = 64) -> DataFrame:
+    """The snapshot dates for which rows of any of ``tables`` arrive; the tables may arrive apart."""
+    feed = None
+    for table in tables:
+        dates = snapshot_stream(spark, root, table, files_per_trigger).select("snapshot_date")
+        feed = dates if feed is None else feed.unionByName(dates)
+    return feed
 
-def touched_business_dates(batch: DataFrame, root: str, spark: SparkSession, snapshots) -> set:
+
+def touched_business_dates(root: str, spark: SparkSession, snapshots) -> set:
     """Business dates a set of arrived snapshots can change: their own dates,
     and the payment and drawer dates of rows they deliver."""
     pays = pos.clean_payments(
@@ -123,22 +126,25 @@ def run_daily_ledger(
     spark: SparkSession, root: str, target: str, checkpoint: str, start="2026-03-01", end="2026-04-11",
     files_per_trigger: int = 64,
 ) -> None:
-    """Keep the daily ledger at ``target`` current as snapshot folders arrive under ``root``."""
+    """Keep the daily ledger at ``target`` current as snapshot folders arrive under ``root``.
+
+    All six tables are streamed, so a table that lands after the others restates
+    the dates it touches.
+    """
     window = ledger_window(start, end)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         snapshots = _dates(batch, "snapshot_date")
         if not snapshots:
             return
-        dates = sorted(d for d in touched_business_dates(batch, root, spark, snapshots) if window.start <= d <= window.end)
+        dates = sorted(d for d in touched_business_dates(root, spark, snapshots) if window.start <= d <= window.end)
         if not dates:
             return
         ledger = L.Ledger(ArrivedTables(spark, root, window), window).daily()
         restate_dates(ledger.where(F.col("business_date").isin(*dates)), target, "business_date", dates)
 
     query = (
-        snapshot_stream(spark, root, "pos_stores", files_per_trigger)
-        .select("snapshot_date")
+        change_feed(spark, root, LEDGER_TABLES, files_per_trigger)
         .writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -169,7 +175,10 @@ def run_drawer_totals(spark: SparkSession, root: str, target: str, checkpoint: s
             F.col("snapshot_date") <= F.date_add("business_date", accept_days)), "business_date"))
         if not dates:
             return
-        arrived = ArrivedTables(spark, root).drawer().where(F.col("business_date").isin(*dates))
+        # Later snapshots can't count for these dates, so their folders aren't read.
+        arrived = pos.clean_drawer_events(
+            ArrivedTables(spark, root).raw("pos_drawer").where(F.col("snapshot_date") <= dates[-1] + dt.timedelta(days=accept_days))
+        ).where(F.col("business_date").isin(*dates))
         restate_dates(drawer_totals(arrived, accept_days), target, "business_date", dates)
 
     query = (

@@ -110,3 +110,19 @@ def test_royalty_pages_give_the_row_of_their_store(spark):
 def test_no_pages_and_no_files_give_no_rows(spark):
     assert period_pages.page_rows(read(spark, [("payroll", None, "")]).where(F.lit(False))).count() == 0
     assert files.royalty_journal(records(spark, {"x": b""})).count() == 0
+
+
+def test_two_deliveries_of_a_folder_are_told_apart(spark):
+    from tallyspark.operators import diff
+
+    base = "A|B\n1|x\n2|y\n2|y\n"
+    pairs = {
+        "same": (base, base), "gone": (base, None), "came": (None, base), "head": (base, base.replace("B", "C", 1)), "copy": (base, base.replace("2|y\n", "", 1)),
+        "rows": (base, base.replace("1|x", "1|z") + "3|"), "form": (base, "﻿A|B|\r\n2|y|\r\n1|x| \r\n2|y"),
+    }
+    rows = [(f"{side}/day/{name}.txt", bytearray(text.encode())) for name, both in pairs.items() for side, text in zip(("old", "new"), both) if text is not None]
+    files_in = spark.createDataFrame([*rows, ("other/x.txt", bytearray(b""))], "path string, content binary")
+    assert {r.file[4:-4]: tuple(r)[1:] for r in diff.diff_files(files_in, "old", "new").collect()} == {
+        "same": ("identical", 0, 0), "gone": ("only_left", 0, 0), "came": ("only_right", 0, 0), "head": ("headers_changed", 0, 0),
+        "copy": ("rows_changed", 1, 0), "rows": ("rows_changed", 1, 2), "form": ("formatting_changed", 0, 0),
+    }

@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 from tallyspark.llm.arrow import lists
 from tallyspark.llm.components import connected_components
 from tallyspark.llm.hashing import mix, window_hashes, word_hashes
-from tallyspark.llm.plain import plain
+from tallyspark.llm.plain import exact, plain
 from tallyspark.llm.staging import stage
 
 WORDS = 5
@@ -117,7 +117,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text in batch.column("text"):
             data = plain(text.as_py() or "")
             # Texts without any letter are told apart by the text itself.
-            key = data or b"\0" + (text.as_py() or "").encode("utf-8", "surrogatepass")
+            key = exact(text.as_py() or "") or b"\0" + (text.as_py() or "").encode("utf-8", "surrogatepass")
             keys.append(hashlib.blake2b(key, digest_size=16).digest())
             labelled = shingles(data)
             sizes.append(len(labelled))
@@ -210,7 +210,9 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         tried = tried.union(pairs)
         if not found.isEmpty():
             links = links.union(found)
-            members = stage(_merged(_merged(members, found), found), "members")
+            # A table between the two steps: each refers to its input many times.
+            for _ in range(2):
+                members = stage(_merged(members, found), "members")
         split = members.where(F.col("held") > max(done, SMALL)).groupBy("nth", "sketch").agg(
             F.min("class_id").alias("low"), F.max("class_id").alias("high")
         ).where("low < high")

@@ -22,3 +22,10 @@ def test_rows_without_an_id_have_no_class(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = [(r.doc_id, r.class_id) for r in near_duplicate_classes(docs).collect()]
     assert sorted(got, key=str) == [(3, 3), (4, 3), (None, None), (None, None)]
+
+
+def test_short_texts_are_equal_only_by_their_real_characters(spark):
+    texts = ["一", "丷", "“Été” 一", "été, 一!", "“Café” au_lait", "café au lait", "ЁЖ", "ёж", "Ёж ж"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()}
+    assert got == {0: 0, 1: 1, 2: 2, 3: 2, 4: 4, 5: 4, 6: 6, 7: 6, 8: 8}

@@ -36,7 +36,6 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.llm.arrow import lists
-from tallyspark.llm.staging import stage
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -95,23 +94,31 @@ def _unframe(data: bytes) -> tuple[bytes, bytes]:
     return data[8 : 8 + size], data[8 + size :]
 
 
-def _blocks(shares: int):
-    """Rows of kind -1 hold a block's documents as word numbers, others the block's words of one share."""
+def _blocks(shares: int, texts: bool):
+    """Blocks of documents as numbers of their words (``texts``), or else each block's words by share.
+
+    Both come from the same documents in two readings.  A block's name holds a
+    checksum of its words in order, so that readings that differ don't fit.
+    """
 
     def rows_of(block: str, ids: list, numbers: list, words: dict[str, int]) -> pa.RecordBatch:
+        encoded = [word.encode("utf-8", "surrogatepass") for word in words]
+        parts = np.fromiter(map(xxhash.xxh32_intdigest, encoded), np.uint32, len(encoded)) % np.uint32(shares)
+        block = f"{block}-{xxhash.xxh64_hexdigest(parts.tobytes())}-{xxhash.xxh64_hexdigest(b' '.join(encoded))}"
+        if texts:
+            counts = np.array([len(n) for n in numbers])
+            # Numbers stay in order of first use: frequent words have small ones, which compress well.
+            content = _frame(_pack(counts), _frame(_pack(parts), _pack(np.concatenate(numbers))))
+            return pa.RecordBatch.from_arrays(
+                [pa.array([block]), pa.array([ids], pa.list_(pa.int64())), pa.array([content], pa.binary())], ["block", "doc_ids", "content"]
+            )
         share = [[] for _ in range(shares)]
-        parts = np.zeros(len(words), np.uint32)
-        for number, word in enumerate(words):
-            word = word.encode("utf-8", "surrogatepass")
-            parts[number] = xxhash.xxh32_intdigest(word) % shares
-            share[parts[number]].append(word)
-        counts = np.array([len(n) for n in numbers])
+        for part, word in zip(parts.tolist(), encoded):
+            share[part].append(word)
         sent = [(i, _pack_words(s)) for i, s in enumerate(share) if s]
-        # Numbers stay in order of first use: frequent words have small ones, which compress well.
-        content = _frame(_pack(counts), _frame(_pack(parts), _pack(np.concatenate(numbers))))
         return pa.RecordBatch.from_arrays(
-            [pa.array([block] * (len(sent) + 1)), pa.array([-1] + [i for i, _ in sent], pa.int32()), pa.array([ids] + [None] * len(sent), pa.list_(pa.int64())),
-             pa.array([content] + [p for _, p in sent], pa.binary())], ["block", "share", "doc_ids", "content"],
+            [pa.array([block] * len(sent), pa.string()), pa.array([i for i, _ in sent], pa.int32()), pa.array([p for _, p in sent], pa.binary())],
+            ["block", "share", "content"],
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,11 +143,15 @@ def encode(docs: DataFrame, ranks: str) -> DataFrame:
     """``doc_id, token_ids`` of every row of ``docs`` (bigint ``doc_id``, ``text``).
 
     ``ranks`` is the path of the tokenizer's rank file, readable on all executors.
+    ``docs`` is read twice instead of being kept on disk in between.  It must give
+    the same rows in the same order both times, as stored tables do; write the
+    result of a shuffle to a table first.  If the readings differ, the job fails.
     """
     spark = docs.sparkSession
     shares = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    kind = "block string, share int, doc_ids array<bigint>, content binary"
-    blocks = stage(docs.select("doc_id", "text").mapInArrow(_blocks(shares), kind), "word-numbers")
+    rows = docs.select("doc_id", "text")
+    texts = rows.mapInArrow(_blocks(shares, True), "block string, doc_ids array<bigint>, content binary")
+    words = rows.mapInArrow(_blocks(shares, False), "block string, share int, content binary")
 
     def encode_share(table: pa.Table) -> pa.Table:
         """The ids of one share's words, each distinct word encoded once."""
@@ -156,18 +167,20 @@ def encode(docs: DataFrame, ranks: str) -> DataFrame:
             out.append(_frame(_pack(np.array(sizes)), _pack(np.concatenate(ids))))
         return pa.table([table.column("block"), table.column("share"), pa.array(out, pa.binary())], ["block", "share", "ids"])
 
-    encoded = blocks.where("share >= 0").select("block", "share", "content").groupBy("share").applyInArrow(
-        encode_share, "block string, share int, ids binary"
-    )
+    encoded = words.groupBy("share").applyInArrow(encode_share, "block string, share int, ids binary")
 
     def assemble(numbers: pa.Table, words: pa.Table) -> Iterator[pa.RecordBatch]:
         """A block's documents with the ids of their words in place."""
+        if not numbers.num_rows:
+            raise ValueError("the documents changed between two readings; write them to a table first")
         words = words.sort_by("share")
         parts = [_unframe(ids.as_py()) for ids in words.column("ids")]
         sizes = np.concatenate([_unpack(s) for s, _ in parts]).astype(np.int64) if parts else np.zeros(0, np.int64)
         ids = np.concatenate([_unpack(i) for _, i in parts]) if parts else np.zeros(0, np.uint32)
         counts, rest = _unframe(numbers.column("content")[0].as_py())
         counts, (shares, used) = _unpack(counts), map(_unpack, _unframe(rest))
+        if len(shares) != len(sizes):
+            raise ValueError("the documents changed between two readings; write them to a table first")
         # The ids came back share by share; put their places in the order of the word numbers.
         came = np.argsort(shares, kind="stable")
         starts, own = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64)
@@ -189,7 +202,6 @@ def encode(docs: DataFrame, ranks: str) -> DataFrame:
     def assembled(numbers: pa.Table, words: pa.Table) -> pa.Table:
         return pa.Table.from_batches(assemble(numbers, words))
 
-    texts = blocks.where("share < 0").select("block", "doc_ids", "content")
     return texts.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(assembled, "doc_id bigint, token_ids array<int>")
 
 

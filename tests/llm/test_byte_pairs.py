@@ -2,6 +2,11 @@
 
 import os
 import random
+import uuid
+
+import pyarrow as pa
+import pytest
+from pyspark.errors import PythonException
 
 from tallyspark.llm import byte_pairs
 
@@ -27,3 +32,13 @@ def test_documents_round_trip(spark):
         assert row.token_ids == byte_pairs._encoding(RANKS).encode_ordinary(text)
         assert bytes(row.decoded) == text.encode()
     assert byte_pairs.encode(docs.where("false"), RANKS).count() == 0
+
+
+def test_documents_that_change_between_readings_fail_the_job(spark):
+    def new_texts(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([uuid.uuid4().hex for _ in range(batch.num_rows)])], ["doc_id", "text"])
+
+    changing = spark.range(20).mapInArrow(new_texts, "doc_id long, text string")
+    with pytest.raises(PythonException, match="changed between two readings"):
+        byte_pairs.encode(changing, RANKS).collect()

@@ -9,7 +9,9 @@ aligned, within the band, to count the edits.
 The benchmark is a stated, small set of texts: each pass over the documents
 takes an index of at most ``BLOCK_CHARS`` of it along, and a larger benchmark
 takes more passes.  Texts are compared in lower case without punctuation.
-Null and empty texts match nothing, nor do items shorter than ``MIN_CHARS``.
+Items shorter than ``MIN_CHARS`` share too few q-grams to allow for edits: they
+match where a document has exactly their words in a row.  Null and empty texts
+match nothing.
 """
 
 from __future__ import annotations
@@ -21,7 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm.plain import plain
+from tallyspark.llm.hashing import window_hashes, word_hashes
+from tallyspark.llm.plain import exact, plain
 
 Q = 8
 EDIT_RATE = 0.1
@@ -43,6 +46,8 @@ def _slot(grams: np.ndarray) -> np.ndarray:
 class GramIndex:
     """Where each q-gram of the items occurs."""
 
+    form = staticmethod(plain)
+
     def __init__(self, items: list[tuple[int, bytes]]):
         self.items = items
         sizes = np.array([len(text) for _, text in items])
@@ -119,6 +124,31 @@ class GramIndex:
         return int(cost.min())
 
 
+class ShortItems:
+    """Hashes of short items by their number of words."""
+
+    form = staticmethod(exact)
+
+    def __init__(self, items: list[tuple[int, bytes]]):
+        self.items = items
+        self.known: dict[int, dict[int, list[int]]] = {}
+        for i, (_, text) in enumerate(items):
+            words = text.split()
+            value = int(window_hashes(word_hashes(words), len(words))[0])
+            self.known.setdefault(len(words), {}).setdefault(value, []).append(i)
+
+    def search(self, texts: list[bytes]) -> dict[tuple[int, int], int]:
+        """No edits for each (text, item) that is found."""
+        found = {}
+        for row, text in enumerate(texts):
+            words = word_hashes(text.split())
+            for size, known in self.known.items():
+                windows = window_hashes(words, size)
+                for value in np.unique(windows[np.isin(windows, np.fromiter(known, np.uint64, len(known)))]).tolist():
+                    found |= {(row, i): 0 for i in known[value]}
+        return found
+
+
 def _chunks(texts: list[bytes], size: int = 1 << 17) -> Iterator[tuple[int, int]]:
     """Ranges of texts of about ``size`` bytes together."""
     first, held = 0, 0
@@ -133,13 +163,13 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``doc_id, item_id, edits``: each benchmark item that a document holds, with its fewest edits."""
     out_type = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id bigint, edits int"
 
-    def search(index: GramIndex) -> DataFrame:
+    def search(index: GramIndex | ShortItems) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(index)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = shared.value
             for batch in batches:
-                texts = [plain(text.as_py() or "") for text in batch.column("text")]
+                texts = [index.form(text.as_py() or "") for text in batch.column("text")]
                 found = {}
                 for first, last in _chunks(texts):
                     found |= {(first + row, item): n for (row, item), n in index.search(texts[first:last]).items()}
@@ -149,18 +179,26 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
 
         return docs.select("doc_id", "text").mapInArrow(run, out_type)
 
-    result, block, size = None, [], 0
+    result, blocks = None, {GramIndex: [], ShortItems: []}
+    sizes = dict.fromkeys(blocks, 0)
+
+    def take_along(kind: type) -> None:
+        nonlocal result
+        found = search(kind(blocks[kind]))
+        result = found if result is None else result.union(found)
+        blocks[kind], sizes[kind] = [], 0
+
     for row in items.select(F.col("item_id").cast("bigint"), "text").toLocalIterator():
-        text = plain(row["text"] or "")
-        if len(text) < MIN_CHARS:
-            continue
-        block.append((row["item_id"], text))
-        size += len(text)
-        if size >= BLOCK_CHARS:
-            result = search(GramIndex(block)) if result is None else result.union(search(GramIndex(block)))
-            block, size = [], 0
-    if block:
-        result = search(GramIndex(block)) if result is None else result.union(search(GramIndex(block)))
+        kind = GramIndex if len(plain(row["text"] or "")) >= MIN_CHARS else ShortItems
+        text = kind.form(row["text"] or "")
+        if text:
+            blocks[kind].append((row["item_id"], text))
+            sizes[kind] += len(text)
+        if sizes[kind] >= BLOCK_CHARS:
+            take_along(kind)
+    for kind in blocks:
+        if blocks[kind]:
+            take_along(kind)
     return docs.sparkSession.createDataFrame([], out_type) if result is None else result
 
 

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.parse import HOURS, MONEY
 from tallyspark.operators import payroll as W
-from tallyspark.sources import pos
-from tallyspark.session import materialize
+from tallyspark.session import materialize, scratch_path
+from tallyspark.sources import exports, pos
 from tallyspark.sources.tables import read_table
 
 DEFAULT_PERIODS = ("2026-03-01", "2026-03-15", "2026-03-29")
@@ -181,6 +181,21 @@ def payroll_run(spark: SparkSession, root: str) -> DataFrame:
     return Payroll(spark, root).run()
 
 
+def payroll_csv_export(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """The payroll run written as the CSV files that the payroll provider loads, as those files hold it."""
+    path = path or scratch_path(spark, "payroll-export")
+    exports.write_payroll(payroll_run(spark, root), path)
+    return exports.read_payroll(spark, path)
+
+
+def attendance_json_export(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """The attendance summary written as JSON, one record per store and pay period, and read back."""
+    path = path or scratch_path(spark, "attendance")
+    summary = attendance_summary_json(spark, root)
+    summary.write.mode("overwrite").json(path)
+    return spark.read.schema(summary.schema).json(path)
+
+
 def _matching(spark, root):
     p = Payroll(spark, root)
     ours = materialize(p.ours())

@@ -235,3 +235,13 @@ def test_every_store_day_has_a_total(spark):
     drawer = _drawer(spark, [(D0, 1, "s", "a", "2026-03-01 22:00:00", None, "Bank Deposit", "Inserted", "41")])
     got = {r.line: (float(r.debit), float(r.credit)) for r in L.trial_balance(ledger, drawer, days).collect()}
     assert got == {"Bank Deposit": (41.0, 0.0), "Total": (0.0, 0.0)}
+
+
+def test_a_sales_table_without_rows_is_a_report(spark):
+    pages = spark.createDataFrame(
+        [(i, D0, "5", "03/01/2026", f'<input id="parameters:store" value="5"><input id="parameters:startDateCalendarInputDate" value="03/01/2026">{t}')
+         for i, t in enumerate(["<table id='salesBreakdown'></table>", "<table id='bankBreakdown'></table>"])],
+        "page_id long, saved_at date, requested_store string, requested_date string, html string",
+    )
+    records = H.page_records(pages, H.extract_tables(pages, with_empty=True))
+    assert {r.page_id: (r.error, r.sales) for r in records.collect()} == {0: (None, {}), 1: ("no report", None)}

@@ -102,3 +102,14 @@ def test_one_snapshot_serves_the_dates_routed_to_it(spark):
     counts = ledger.cash_over_short_by_number(pos.clean_journal(journal), window)
     assert {r.business_date: (r.debit, r.credit) for r in counts.collect()} == dict.fromkeys(D[2:4], (Decimal("1.50"), Decimal(0)))
     assert window.own_rows(stores).where(F.col("snapshot_date") == D[2]).count() == 0
+
+
+def test_a_payroll_export_has_one_folder_per_period(spark, scratch_dir):
+    path = f"{scratch_dir}/payroll"
+    rows = [(D[i], str(i), "0", "Zoë, A", Decimal("8.50"), Decimal(0), "Tips", Decimal("1234.5")) for i in (0, 1)]
+    payroll = spark.createDataFrame(rows, "period_start date, store_number string, employee_number string, employee_name string, regular_hours decimal(12,2), overtime_hours decimal(12,2), pay_code string, tip_amount decimal(18,2)")
+    exports.write_payroll(payroll, path)
+    exports.write_payroll(payroll.where("store_number = '0'"), path)
+    assert [tuple(r) for r in exports.read_payroll(spark, path).collect()] == [(D[0], "0", "0", "Zoë, A", "8.50", "0.00", "Tips", "$1234.50")]
+    (file,) = glob.glob(f"{path}/period_start=2026-03-01/*.csv")
+    assert open(file).read() == 'Store Number,Employee Number,Employee Name,Regular Hours,Overtime Hours,Amount Code,Coded Amount\n0,0,"Zoë, A",8.50,0.00,Tips,$1234.50\n'

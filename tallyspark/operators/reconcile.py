@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions import parse as P
 from tallyspark.functions.parse import MONEY
-from tallyspark.operators.ledger import CANONICAL_CATEGORIES, LEDGER_CATEGORIES, REGISTER_ADJUSTMENT
+from tallyspark.operators.ledger import CANONICAL_CATEGORIES, REGISTER_ADJUSTMENT
 
 # Exact label rewrites applied before matching canonical names.
 LABEL_REWRITES = {"3rd Party - Grubhub": "3rd Party - GrubHub"}

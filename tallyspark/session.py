@@ -1,4 +1,4 @@
-"""Session helpers: settings the jobs are tuned for and the shared checkpoint folder."""
+"""Session helpers: the shared checkpoint folder and what is kept there."""
 
 from __future__ import annotations
 
@@ -7,16 +7,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs assume on a cluster: adaptive execution re-plans joins
-# from runtime sizes, coalesces small shuffle partitions and splits skewed
-# ones; decimal sums stay exact.
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-}
-
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names, if any."""

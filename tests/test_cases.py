@@ -7,7 +7,6 @@ import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tallyspark.functions import parse as P
 from tallyspark.operators import attribution as A

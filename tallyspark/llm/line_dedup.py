@@ -34,14 +34,19 @@ SIMILARITY = 0.8
 COUNTER_BITS = 18
 NEAREST = 2
 _GROUP_ROWS = 200_000
+_CHUNK_WORDS = 1 << 19
 
 
-def _lines(text: bytes) -> Iterator[tuple[int, np.ndarray]]:
-    """Place and different words (hashed) of each line that is not blank."""
+def _lines(text: bytes) -> Iterator[tuple[int, set[bytes]]]:
+    """Place and different words of each line that is not blank."""
     for place, line in enumerate(text.split(b"\n")):
         words = set(line.split())
         if words:
-            yield place, word_hashes(words)
+            yield place, words
+
+
+def _counter(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
 
 
 def _shared_counters(texts: DataFrame) -> np.ndarray:
@@ -49,11 +54,14 @@ def _shared_counters(texts: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNTER_BITS, np.int64)
+        words: list[bytes] = []
         for batch in batches:
             for text in utf8(batch.column("text")):
-                total += 0 if not text else np.bincount(
-                    (word_hashes(text.split()) >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), minlength=len(total)
-                )
+                words += text.split()
+                if len(words) >= _CHUNK_WORDS:
+                    total += np.bincount(_counter(word_hashes(words)), minlength=len(total))
+                    words = []
+        total += np.bincount(_counter(word_hashes(words)), minlength=len(total))
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["counter", "n"])
 
@@ -69,30 +77,37 @@ def _signatures(texts: DataFrame, counters: np.ndarray) -> DataFrame:
     """One row per line: its set's hash and size, its rarest words and its parity signature."""
     shared = texts.sparkSession.sparkContext.broadcast(np.minimum(counters, (1 << 31) - 1).astype(np.uint64))
 
+    def signed(batch: pa.RecordBatch, rows: list[int], places: list[int], sizes: list[int], words: list[bytes]) -> pa.RecordBatch:
+        hashes, size = word_hashes(words), np.array(sizes, np.int64)
+        starts = np.cumsum(size) - size
+        keep = size - np.ceil(SIMILARITY * size - 1e-9).astype(np.int64) + 1
+        short = hashes >> np.uint64(33)
+        rarity = shared.value[_counter(hashes)] << np.uint64(31) | short
+        order = np.lexsort((rarity, np.repeat(np.arange(len(size)), size)))
+        prefix = short[order][np.arange(len(order)) - np.repeat(starts, size) < np.repeat(keep, size)]
+        at = pa.array(rows, pa.int64())
+        return pa.RecordBatch.from_arrays(
+            [batch.column("doc_id").take(at), batch.column("text_key").take(at), pa.array(places, pa.int32()), pa.array(size, pa.int32()),
+             pa.array(np.add.reduceat(mix(hashes), starts).view(np.int64)),
+             pa.array(np.bitwise_xor.reduceat(np.uint64(1) << (hashes & np.uint64(63)), starts).view(np.int64)),
+             lists(np.append(0, np.cumsum(keep)), pa.array(prefix.astype(np.int32)))],
+            ["doc_id", "text_key", "line", "size", "content", "parity", "prefix"],
+        )
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters = shared.value
         for batch in batches:
-            rows, places, sizes, contents, parity, prefix, ends = [], [], [], [], [], [], [0]
+            rows, places, sizes, flat = [], [], [], []
             for row, text in enumerate(utf8(batch.column("text"))):
                 for place, words in _lines(text):
-                    n = len(words)
-                    keep = n - int(np.ceil(SIMILARITY * n - 1e-9)) + 1
-                    short = words >> np.uint64(33)
-                    order = np.argsort(counters[words >> np.uint64(64 - COUNTER_BITS)] << np.uint64(31) | short)
                     rows.append(row)
                     places.append(place)
-                    sizes.append(n)
-                    contents.append(mix(words).sum())
-                    parity.append(np.bitwise_xor.reduce(np.uint64(1) << (words & np.uint64(63))))
-                    prefix.append(short[order[:keep]])
-                    ends.append(ends[-1] + keep)
-            flat = np.concatenate(prefix).astype(np.int32) if prefix else np.zeros(0, np.int32)
-            at = pa.array(rows, pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(at), batch.column("text_key").take(at), pa.array(places, pa.int32()), pa.array(sizes, pa.int32()),
-                 pa.array(np.array(contents, np.uint64).view(np.int64)), pa.array(np.array(parity, np.uint64).view(np.int64)), lists(ends, pa.array(flat))],
-                ["doc_id", "text_key", "line", "size", "content", "parity", "prefix"],
-            )
+                    sizes.append(len(words))
+                    flat.extend(words)
+                    if len(flat) >= _CHUNK_WORDS:
+                        yield signed(batch, rows, places, sizes, flat)
+                        rows, places, sizes, flat = [], [], [], []
+            if rows:
+                yield signed(batch, rows, places, sizes, flat)
 
     return texts.mapInArrow(run, "doc_id bigint, text_key bigint, line int, size int, content bigint, parity bigint, prefix array<int>")
 
@@ -150,7 +165,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if place in wanted:
                     docs.append(doc_id)
                     places.append(place)
-                    sets.append(np.sort(words).tobytes())
+                    sets.append(np.sort(word_hashes(words)).tobytes())
         yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(places, pa.int32()), pa.array(sets, pa.binary())], ["doc_id", "line", "words"])
 
 
@@ -188,23 +203,26 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     # A set of n words shares at most n of n + 1 words with a different one of its size or more.
     comparable = first.where(F.col("size") >= SIMILARITY / (1 - SIMILARITY) - 1e-9)
-    entries = comparable.select(F.posexplode("prefix").alias("place", "word"), "doc_id", "line", "size", "parity")
     columns = ["word", "doc_id", "line", "size", "place", "parity", "asks"]
     pair_type = "doc_id bigint, line int, other_doc bigint, other_line int, more boolean"
 
+    def entries(lines: DataFrame) -> DataFrame:
+        return lines.select(F.posexplode("prefix").alias("place", "word"), "doc_id", "line", "size", "parity", "asks")
+
     def candidates(entries: DataFrame, nearest: int | None) -> DataFrame:
         dealt = entries.repartition("word").sortWithinPartitions("word", "doc_id", "line").select(columns)
         return dealt.mapInArrow(_pairs(nearest), pair_type)
 
-    some = stage(candidates(entries.withColumn("asks", F.lit(True)), NEAREST), "line-pairs")
+    some = stage(candidates(entries(comparable.withColumn("asks", F.lit(True))), NEAREST), "line-pairs")
     found = stage(_verified(some.select(*some.columns[:4]).distinct(), texts), "similar-lines")
     undecided = stage(
         some.where("more").select("doc_id", "line").distinct().join(found, ["doc_id", "line"], "left_anti"), "undecided-lines"
     )
     if not undecided.isEmpty():
-        asking = entries.join(undecided.withColumn("asks", F.lit(True)), ["doc_id", "line"], "left").withColumn("asks", F.coalesce("asks", F.lit(False)))
-        words = asking.where("asks").select("word").distinct()
-        rest = candidates(asking.join(words, "word", "left_semi"), None).select(*some.columns[:4]).distinct()
+        asking = comparable.join(undecided.withColumn("asks", F.lit(True)), ["doc_id", "line"], "left").withColumn("asks", F.coalesce("asks", F.lit(False)))
+        # Written first, so that its size is known and a small one is joined before the lines are dealt by word.
+        words = stage(entries(asking.where("asks")).select("word").distinct(), "undecided-words")
+        rest = candidates(entries(asking).join(words, "word", "left_semi"), None).select(*some.columns[:4]).distinct()
         found = found.union(_verified(stage(rest.join(some, some.columns[:4], "left_anti"), "other-pairs"), texts))
     gone = first.join(found.withColumn("gone", F.lit(True)), ["doc_id", "line"], "left").select(
         "content", "size", F.col("doc_id").alias("first_doc"), F.col("line").alias("first_line"), "gone"

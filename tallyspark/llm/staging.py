@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.session import checkpoint_dir
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def staging_folder(spark: SparkSession) -> str:
     """The cluster's ``spark.checkpoint.dir``; a temporary folder only in local mode without one."""
@@ -23,8 +25,17 @@ def staging_folder(spark: SparkSession) -> str:
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as a Parquet table into the shared folder and read it back."""
+    """Write ``df`` as a Parquet table into the shared folder and read it back.
+
+    The written table replaces the shuffle files that led to it, so these are
+    freed at once instead of filling the executors' disks until the job ends.
+    """
     spark = df.sparkSession
     path = f"{staging_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    before = spark.conf.get(_FREE_SHUFFLES, "false")
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)

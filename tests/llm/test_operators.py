@@ -176,3 +176,20 @@ def test_toxicity_on_held_out_texts(spark):
 ])
 def test_empty_tables_give_empty_results(spark, apply):
     assert apply(table(spark, {})).count() == 0
+
+
+def test_a_similar_line_behind_closer_but_different_ones_is_found(spark):
+    """Made-up lines of one template: the nearest candidates differ too much, an earlier one does not."""
+    rng = random.Random(5)
+    shared = [f"common{i}" for i in range(12)]
+    lines = []
+    for _ in range(400):
+        words = shared[: rng.randint(6, 12)] + [f"w{rng.randint(0, 9)}" for _ in range(rng.randint(0, 4))]
+        lines.append(" ".join(words))
+    sets = [set(line.split()) for line in lines]
+    repeats = [
+        any(len(sets[i] & sets[j]) / len(sets[i] | sets[j]) >= 0.8 for j in range(i)) for i in range(len(sets))
+    ]
+    docs = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "doc_id long, text string")
+    removed = {r.doc_id: r.n_removed_lines == 1 for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert removed == dict(enumerate(repeats))

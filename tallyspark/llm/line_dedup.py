@@ -9,9 +9,9 @@ more with it.  The join leaves out only pairs that cannot be similar enough:
   counts over the whole corpus, kept in ``2 ** COUNTER_BITS`` shared counters.
 * Length and positional filters bound the overlap by the lines' sizes and the
   places of the shared word; a 64-bit parity signature bounds it as well.
-* Each line needs one similar earlier line only, so its nearest ``NEAREST``
-  candidates under each word are verified first, and the others only for lines
-  that these leave undecided.
+* Each line needs one similar earlier line only.  Of its nearest ``NEAREST``
+  candidates under each word, the one with the closest signature is verified
+  first; the others, and then those further away, only for undecided lines.
 
 Lines of up to three different words are similar only to lines of the same
 words, which are found by grouping.  Blank lines stay.  A null text has no lines.
@@ -127,16 +127,18 @@ def _pairs(nearest: int | None):
             least = np.ceil(SIMILARITY / (1 + SIMILARITY) * (size[x] + size[y]) - 1e-9)
             fits = np.minimum(size[x] - place[x], size[y] - place[y]) >= least
             fits &= np.minimum(size[x], size[y]) >= SIMILARITY * np.maximum(size[x], size[y]) - 1e-9
-            fits &= np.bitwise_count((parity[x] ^ parity[y]).view(np.uint64)) <= size[x] + size[y] - 2 * least
-            x, y = x[fits], y[fits]
+            apart = np.bitwise_count((parity[x] ^ parity[y]).view(np.uint64))
+            fits &= apart <= size[x] + size[y] - 2 * least
+            x, y, apart = x[fits], y[fits], apart[fits]
             left[x] += 1
-            held.append((x, y, left[x] == nearest if nearest else np.zeros(len(x), bool)))
+            held.append((x, y, apart.astype(np.int32), left[x] == nearest if nearest else np.zeros(len(x), bool)))
             if nearest:
                 open_rows = open_rows[left[open_rows] < nearest]
             lag += 1
-        x, y, more = (np.concatenate(c) for c in zip(*held)) if held else (np.zeros(0, np.int64),) * 3
+        x, y, apart, more = (np.concatenate(c) for c in zip(*held)) if held else (np.zeros(0, np.int32),) * 4
         return pa.RecordBatch.from_arrays(
-            [pa.array(c) for c in (doc[x], line[x], doc[y], line[y], more.astype(bool))], ["doc_id", "line", "other_doc", "other_line", "more"]
+            [pa.array(c) for c in (doc[x], line[x], doc[y], line[y], apart, more.astype(bool))],
+            ["doc_id", "line", "other_doc", "other_line", "apart", "more"],
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,12 +181,16 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["doc_id", "line"]).filter(pa.array(near, pa.bool_()))
 
 
-def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The lines (``doc_id, line``) of ``pairs`` that are similar to the other line."""
+def _word_sets(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The words (hashed) of every line in ``pairs``, staged."""
     ends = pairs.select("doc_id", "line").union(pairs.select("other_doc", "other_line"))
     wanted = ends.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
     sets = texts.join(wanted, "doc_id").select("doc_id", "text", "lines").mapInArrow(_sets, "doc_id bigint, line int, words binary")
-    sets = stage(sets, "line-sets")
+    return stage(sets, "line-sets")
+
+
+def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The lines (``doc_id, line``) of ``pairs`` that are similar to the other line."""
     sides = pairs.join(sets, ["doc_id", "line"]).join(sets.toDF("other_doc", "other_line", "other_words"), ["other_doc", "other_line"])
     return sides.select("doc_id", "line", "words", "other_words").mapInArrow(_similar, "doc_id bigint, line int").distinct()
 
@@ -204,7 +210,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     # A set of n words shares at most n of n + 1 words with a different one of its size or more.
     comparable = first.where(F.col("size") >= SIMILARITY / (1 - SIMILARITY) - 1e-9)
     columns = ["word", "doc_id", "line", "size", "place", "parity", "asks"]
-    pair_type = "doc_id bigint, line int, other_doc bigint, other_line int, more boolean"
+    pair_type = "doc_id bigint, line int, other_doc bigint, other_line int, apart int, more boolean"
 
     def entries(lines: DataFrame) -> DataFrame:
         return lines.select(F.posexplode("prefix").alias("place", "word"), "doc_id", "line", "size", "parity", "asks")
@@ -214,7 +220,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         return dealt.mapInArrow(_pairs(nearest), pair_type)
 
     some = stage(candidates(entries(comparable.withColumn("asks", F.lit(True))), NEAREST), "line-pairs")
-    found = stage(_verified(some.select(*some.columns[:4]).distinct(), texts), "similar-lines")
+    sets = _word_sets(some, texts)
+    # The candidate whose signature is closest settles most lines, so few pairs carry their words through a shuffle.
+    closest = some.groupBy("doc_id", "line").agg(F.min(F.struct("apart", "other_doc", "other_line")).alias("other"))
+    settled = stage(_verified(closest.select("doc_id", "line", "other.other_doc", "other.other_line"), sets), "settled-lines")
+    others = some.select(*some.columns[:4]).distinct().join(settled, ["doc_id", "line"], "left_anti")
+    found = stage(settled.union(_verified(others, sets)), "similar-lines")
     undecided = stage(
         some.where("more").select("doc_id", "line").distinct().join(found, ["doc_id", "line"], "left_anti"), "undecided-lines"
     )
@@ -223,7 +234,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         # Written first, so that its size is known and a small one is joined before the lines are dealt by word.
         words = stage(entries(asking.where("asks")).select("word").distinct(), "undecided-words")
         rest = candidates(entries(asking).join(words, "word", "left_semi"), None).select(*some.columns[:4]).distinct()
-        found = found.union(_verified(stage(rest.join(some, some.columns[:4], "left_anti"), "other-pairs"), texts))
+        rest = stage(rest.join(some, some.columns[:4], "left_anti"), "other-pairs")
+        found = stage(found.union(_verified(rest, _word_sets(rest, texts))), "all-similar-lines")
     gone = first.join(found.withColumn("gone", F.lit(True)), ["doc_id", "line"], "left").select(
         "content", "size", F.col("doc_id").alias("first_doc"), F.col("line").alias("first_line"), "gone"
     )

@@ -167,7 +167,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if place in wanted:
                     docs.append(doc_id)
                     places.append(place)
-                    sets.append(np.sort(word_hashes(words)).tobytes())
+                    sets.append(np.sort((word_hashes(words) >> np.uint64(32)).astype(np.uint32)).tobytes())
         yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(places, pa.int32()), pa.array(sets, pa.binary())], ["doc_id", "line", "words"])
 
 
@@ -175,14 +175,14 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         near = []
         for a, b in zip(batch.column("words"), batch.column("other_words")):
-            a, b = np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64)
-            both = len(np.intersect1d(a, b, assume_unique=True))
+            a, b = np.frombuffer(a.as_py(), np.uint32), np.frombuffer(b.as_py(), np.uint32)
+            both = len(np.intersect1d(a, b))
             near.append(both >= SIMILARITY * (len(a) + len(b) - both) - 1e-9)
         yield batch.select(["doc_id", "line"]).filter(pa.array(near, pa.bool_()))
 
 
 def _word_sets(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The words (hashed) of every line in ``pairs``, staged."""
+    """The words of every line in ``pairs`` as 32-bit hashes, staged.  Two words of a pair collide once in about 10 ** 8 pairs."""
     ends = pairs.select("doc_id", "line").union(pairs.select("other_doc", "other_line"))
     wanted = ends.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
     sets = texts.join(wanted, "doc_id").select("doc_id", "text", "lines").mapInArrow(_sets, "doc_id bigint, line int, words binary")

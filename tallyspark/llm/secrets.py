@@ -18,8 +18,10 @@ import binascii
 import re
 import zlib
 from bisect import bisect_right
-from collections.abc import Iterator
-from itertools import accumulate
+from codecs import getincrementaldecoder
+from collections.abc import Iterable, Iterator
+from hashlib import sha256
+from itertools import accumulate, chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,8 +49,9 @@ _UTF8 = re.compile(rb"(?:[\x00-\x7f]|[\xc2-\xdf][\x80-\xbf]|[\xe0-\xef][\x80-\xb
 _SHORTEST = 12
 _URL_SAFE = str.maketrans("-_", "+/")
 
-# A compressed layer may unpack to this many bytes; beyond it the data is a decompression bomb.
-MAX_LAYER_BYTES = 1 << 26
+# Compressed layers are unpacked and scanned in pieces of this many bytes, each with the end of the one before.
+_PIECE = 1 << 24
+_OVERLAP = 1 << 20
 
 SCHEMA = "array<struct<kind: string, start: bigint, end: bigint, layer: int>>"
 
@@ -121,18 +124,45 @@ def _packed(data: bytes, at: int = 0) -> bool:
     return head == b"\x1f\x8b" or (len(data) > at + 2 and head[0] == 0x78 and int.from_bytes(head, "big") % 31 == 0)
 
 
-def _unpack(data: bytes) -> tuple[bytes, int]:
-    """Gzip and zlib layers removed, as many as there are; and the size of the outer one, 0 if there is none."""
-    used = 0
-    while _packed(data):
-        unpacker = zlib.decompressobj(wbits=47)
+def _inflated(pieces: Iterable[bytes]) -> Iterator[bytes]:
+    unpacker = zlib.decompressobj(wbits=47)
+    for piece in pieces:
+        while piece and not unpacker.eof:
+            yield unpacker.decompress(piece, _PIECE)
+            piece = unpacker.unconsumed_tail
+    yield unpacker.flush()
+
+
+def _packed_size(data: bytes) -> int:
+    """Size of the gzip or zlib stream that ``data`` begins with, 0 if it is none."""
+    unpacker, rest = zlib.decompressobj(wbits=47), data
+    try:
+        while rest and not unpacker.eof:
+            unpacker.decompress(rest, _PIECE)
+            rest = unpacker.unconsumed_tail
+    except zlib.error:
+        return 0
+    return len(data) - len(unpacker.unused_data)
+
+
+def _unpack(data: bytes) -> Iterator[str]:
+    """The text under all gzip and zlib layers of ``data``, in overlapping pieces."""
+    first, rest = data, iter(())
+    while _packed(first):
+        inner = _inflated(chain([first], rest))
         try:
-            inner = unpacker.decompress(data, MAX_LAYER_BYTES)
+            first, rest = next(inner), inner
         except zlib.error:
             break
-        used = used or len(data) - len(unpacker.unused_data)
-        data = inner
-    return data, used
+    decoder, tail = getincrementaldecoder("utf-8")(), ""
+    try:
+        for piece in chain([first], rest):
+            if piece:
+                text = tail + decoder.decode(piece)
+                yield text
+                tail = text[-_OVERLAP:]
+    except (UnicodeDecodeError, zlib.error):
+        return
 
 
 def _decode_tokens(layer: _Layer) -> Iterator[_Layer]:
@@ -170,14 +200,11 @@ def _decode_block(layer: _Layer, lines: list[tuple[int, int]], block_end: int) -
             decoded[shift] = base64.b64decode(token + "=" * (-len(token) % 4))
         data, at = decoded[shift], begin // 4 * 3
         if _packed(data, at):
-            inner, used = _unpack(data[at:])
+            used = _packed_size(data[at:])
             if used:
-                try:
-                    text = inner.decode("utf-8")
-                except UnicodeDecodeError:
-                    continue
                 start, end = place(begin, shift + (at + used - 1) * 4 // 3 + 1, begin)
-                yield _Layer(text, _Same(start), _Same(end))
+                for text in _unpack(data[at:]):
+                    yield _Layer(text, _Same(start), _Same(end))
                 continue
         end = _UTF8.match(data, at).end()
         if len(lines) > 1 and lines[-1][1] - lines[-1][0] < 16 and not padding:
@@ -199,24 +226,35 @@ def _decode_block(layer: _Layer, lines: list[tuple[int, int]], block_end: int) -
             yield _Layer(text, [start for start, _ in places], [stop for _, stop in places])
 
 
+def _inner(layer: _Layer) -> Iterator[_Layer]:
+    return chain(_unescape(layer), _decode_tokens(layer))
+
+
 def scan(text: str) -> list[dict]:
     """Secrets of a text and of all its decoded layers, each place and kind once, in order of place."""
     found = {(start, KINDS.index(kind), end): 0 for kind, start, end in _matches(text)}
     places = range(len(text))
-    work, seen = [(_Layer(text, places, range(1, len(text) + 1)), 1)], {text}
+    whole = _Layer(text, places, range(1, len(text) + 1))
+    # Each layer is finished before the next is unpacked, so one piece per depth is held.
+    work, seen = [(whole, _inner(whole))], set()
     while work:
-        layer, depth = work.pop()
-        for unwrap in (_unescape, _decode_tokens):
-            for inner in unwrap(layer):
-                # The same text elsewhere holds other secrets' places, so the place counts as well.
-                key = (inner.text, inner.place(0, len(inner.text))) if inner.text else None
-                if key is None or key in seen or inner.text == layer.text:
-                    continue
-                seen.add(key)
-                for kind, start, end in _matches(inner.text):
-                    start, end = inner.place(start, end)
-                    found.setdefault((start, KINDS.index(kind), end), depth)
-                work.append((inner, depth + 1))
+        layer, layers = work[-1]
+        inner = next(layers, None)
+        if inner is None:
+            work.pop()
+            continue
+        if not inner.text or inner.text == layer.text:
+            continue
+        # The same text elsewhere holds other secrets' places, so the place counts as well.
+        key = (sha256(inner.text.encode("utf-8", "surrogatepass")).digest(), inner.place(0, len(inner.text)))
+        if key in seen:
+            continue
+        seen.add(key)
+        for kind, start, end in _matches(inner.text):
+            start, end = inner.place(start, end)
+            find = (start, KINDS.index(kind), end)
+            found[find] = min(found.get(find, len(work)), len(work))
+        work.append((inner, _inner(inner)))
     return [
         {"kind": KINDS[kind], "start": start, "end": end, "layer": layer}
         for (start, kind, end), layer in sorted(found.items())

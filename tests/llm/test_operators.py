@@ -193,3 +193,9 @@ def test_a_similar_line_behind_closer_but_different_ones_is_found(spark):
     docs = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "doc_id long, text string")
     removed = {r.doc_id: r.n_removed_lines == 1 for r in line_dedup.remove_repeated_lines(docs).collect()}
     assert removed == dict(enumerate(repeats))
+
+
+def test_a_secret_far_inside_a_compressed_layer_is_found():
+    """The credential is made up for this test."""
+    packed = base64.b64encode(gzip.compress(b"plain words " * 6_200_000 + b"password=madeup123", 1)).decode()
+    assert [(s["kind"], s["start"], s["end"]) for s in secrets.scan(f"see {packed}")] == [("assign", 4, 4 + len(packed))]

@@ -63,6 +63,43 @@ def bag_difference(first: DataFrame, last: DataFrame, group: list, content: list
     return removed.unionByName(added)
 
 
+def _is_blank(column: str):
+    return F.coalesce(P.trim_text(column), F.lit("")) == ""
+
+
+def _copies_per_combination(sides: DataFrame, side_col: str, candidates: list, combos: list) -> DataFrame:
+    """(combo, copies, blank): the most rows of a side that share values, and whether a row has only blanks.
+
+    A row whose value in the first candidate is its own is alone in every
+    combination with that column, so these count only the rows that share one.
+    """
+    rows = sides.select(F.col(side_col).alias("_side"), *candidates)
+    first = candidates[0]
+    shared = rows.groupBy("_side", first).agg(F.count("*").alias("_n")).where((F.col("_n") > 1) | _is_blank(first))
+    shared = shared.select(F.col("_side").alias("_of"), F.col(first).alias("_value"))
+    same = F.col("_side").eqNullSafe(F.col("_of")) & F.col(first).eqNullSafe(F.col("_value"))
+
+    def counts(rows: DataFrame, columns: list, sets: dict) -> DataFrame:
+        # A set's grouping id has a bit for each column that it leaves out.
+        ids = {sum(1 << k for k, c in enumerate(reversed(columns)) if c not in cols): i for i, cols in sets.items()}
+        combo = F.create_map(*[F.lit(x) for pair in ids.items() for x in pair])
+        groups = rows.groupingSets([["_side", *cols] for cols in sets.values()], "_side", *columns).agg(
+            F.count("*").alias("_n"), F.grouping_id().cast("int").alias("_set")
+        )
+        blank = reduce(and_, [_is_blank(c) for c in columns])
+        per_set = groups.groupBy("_set").agg(F.max("_n").alias("copies"), F.bool_or(blank).alias("blank"))
+        return per_set.select(F.element_at(combo, F.col("_set")).alias("combo"), "copies", "blank")
+
+    # Any row is at least one copy of its own values.
+    one = rows.limit(1).select(
+        F.explode(F.lit(list(range(len(combos))))).alias("combo"), F.lit(1).cast("bigint").alias("copies"), F.lit(False).alias("blank")
+    )
+    with_first = {i: c for i, c in enumerate(combos) if first in c}
+    out = one.unionByName(counts(rows.join(shared, same, "left_semi"), candidates, with_first))
+    others = {i: c for i, c in enumerate(combos) if first not in c}
+    return out.unionByName(counts(rows, candidates[1:], others)) if others else out
+
+
 def infer_key(sides: DataFrame, side_col: str, candidates: list, max_size: int = 3) -> DataFrame:
     """Test every combination of up to ``max_size`` candidate columns as a key.
 
@@ -70,21 +107,9 @@ def infer_key(sides: DataFrame, side_col: str, candidates: list, max_size: int =
     has all of them blank.  The result lists each combination with its test
     results; ``chosen`` marks the first that keys every side, smallest first.
     """
-    combos = [list(c) for n in range(1, max_size + 1) for c in combinations(candidates, n)]
-    entries = [
-        F.struct(F.lit(i).alias("combo"), F.to_json(F.struct(*[F.col(c) for c in cols])).alias("k"),
-                 F.array(*[F.coalesce(P.trim_text(c), F.lit("")) == "" for c in cols]).alias("blanks"))
-        for i, cols in enumerate(combos)
-    ]
-    exploded = sides.select(F.col(side_col).alias("side"), F.inline(F.array(*entries)))
-    per_key = exploded.groupBy("side", "combo", "k").agg(
-        F.count("*").alias("n"), F.bool_or(F.forall("blanks", lambda b: b)).alias("all_blank")
-    )
-    per_combo = per_key.groupBy("side", "combo").agg(
-        F.max("n").alias("max_copies"), F.bool_or("all_blank").alias("has_blank")
-    ).groupBy("combo").agg(
-        F.bool_and((F.col("max_copies") == 1) & ~F.col("has_blank")).alias("keys_every_side"),
-        F.max("max_copies").alias("max_copies"),
+    combos = [c for n in range(1, max_size + 1) for c in combinations(candidates, n)]
+    per_combo = _copies_per_combination(sides, side_col, candidates, combos).groupBy("combo").agg(
+        ((F.max("copies") == 1) & ~F.bool_or("blank")).alias("keys_every_side"), F.max("copies").alias("max_copies")
     )
     names = F.create_map(*[x for i, cols in enumerate(combos) for x in (F.lit(i), F.array(*[F.lit(c) for c in cols]))])
     out = per_combo.select(

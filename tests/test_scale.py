@@ -1,8 +1,26 @@
 """Jobs whose work and memory must not grow faster than their tables; all rows are made up for the tests."""
 
+import datetime as dt
 from itertools import combinations
 
+from tallyspark.operators import attribution as A
 from tallyspark.operators import diff as D
+from tallyspark.sources.pos import ledger_window
+
+DAY = dt.date(2026, 3, 1)
+
+
+def test_equal_lines_collapse_in_the_sort_that_the_join_needs(spark):
+    lines = spark.createDataFrame(
+        [(DAY, 5, "1", "7", "1", 2), (DAY, 3, "1", "7", "1", 2), (DAY, 4, "1", "7", None, 2), (DAY, 6, "1", "7", None, 2)],
+        "snapshot_date date, line_no long, store_id string, ticket_number string, category_id string, total int",
+    )
+    later = DAY + dt.timedelta(days=1)
+    payments = spark.createDataFrame([(DAY, "7", DAY), (DAY, "7", DAY), (DAY, "7", later)], "snapshot_date date, ticket_number string, business_date date")
+    copies = A.attribute(lines, A.payment_pairs(payments, ledger_window()), ["store_id", "ticket_number", "category_id", "total"])
+    assert sorted((r.business_date, r.line_no) for r in copies.collect()) == [(DAY, 3), (DAY, 4), (later, 3), (later, 4)]
+    # A table of groups would hold every row a second time.
+    assert "Aggregate" not in copies._jdf.queryExecution().executedPlan().toString()
 
 
 def test_key_inference_counts_copies_without_a_text_per_combination(spark):

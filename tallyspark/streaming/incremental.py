@@ -10,6 +10,9 @@ rows, so the ledger and drawer jobs restate whole business dates: each
 micro-batch finds the dates its snapshots touch and recomputes them from all
 snapshots arrived so far, overwriting exactly those date partitions of the
 target (and emptying partitions whose result has no rows left).
+
+A micro-batch takes every file that has arrived unless ``files_per_trigger``
+limits it: a date is then restated once per run, however many files hold it.
 """
 
 from __future__ import annotations
@@ -66,13 +69,12 @@ class ArrivedTables:
         return self.clean("pos_journal")
 
 
-def snapshot_stream(spark: SparkSession, root: str, table: str, files_per_trigger: int = 64) -> DataFrame:
+def snapshot_stream(spark: SparkSession, root: str, table: str, files_per_trigger: int | None = None) -> DataFrame:
     """A file stream of one table's snapshot folders."""
-    return (
-        spark.readStream.schema(POS_SCHEMAS[table])
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(f"{root.rstrip('/')}/{table}")
-    )
+    reader = spark.readStream.schema(POS_SCHEMAS[table])
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(f"{root.rstrip('/')}/{table}")
 
 
 def _dates(df: DataFrame, col: str) -> list:
@@ -82,6 +84,8 @@ def _dates(df: DataFrame, col: str) -> list:
 
 def restate_dates(result: DataFrame, target: str, column: str, dates) -> None:
     """Overwrite the target's partitions of ``dates`` with ``result``; those without rows become empty."""
+    # Totals per store-day are few; kept, they are computed once for both uses.
+    result = result.persist()
     written = set(_dates(result.select(column), column)) if dates else set()
     (
         result.write.mode("overwrite")
@@ -89,6 +93,7 @@ def restate_dates(result: DataFrame, target: str, column: str, dates) -> None:
         .partitionBy(column)
         .parquet(target)
     )
+    result.unpersist()
     # A dynamic overwrite leaves partitions alone that have no new rows.
     for date in dates:
         if date not in written:
@@ -96,7 +101,7 @@ def restate_dates(result: DataFrame, target: str, column: str, dates) -> None:
             empty.write.mode("overwrite").parquet(f"{target.rstrip('/')}/{column}={date.isoformat()}")
 
 
-def change_feed(spark: SparkSession, root: str, tables: list[str], files_per_trigger: int = 64) -> DataFrame:
+def change_feed(spark: SparkSession, root: str, tables: list[str], files_per_trigger: int | None = None) -> DataFrame:
     """The snapshot dates for which rows of any of ``tables`` arrive; the tables may arrive apart."""
     feed = None
     for table in tables:
@@ -124,7 +129,7 @@ def touched_business_dates(root: str, spark: SparkSession, snapshots) -> set:
 
 def run_daily_ledger(
     spark: SparkSession, root: str, target: str, checkpoint: str, start="2026-03-01", end="2026-04-11",
-    files_per_trigger: int = 64,
+    files_per_trigger: int | None = None,
 ) -> None:
     """Keep the daily ledger at ``target`` current as snapshot folders arrive under ``root``.
 
@@ -166,7 +171,7 @@ def drawer_totals(drawer: DataFrame, accept_days: int = 30) -> DataFrame:
     return out.where((F.col("payin") != 0) | (F.col("payout") != 0))
 
 
-def run_drawer_totals(spark: SparkSession, root: str, target: str, checkpoint: str, accept_days: int = 30, files_per_trigger: int = 64) -> None:
+def run_drawer_totals(spark: SparkSession, root: str, target: str, checkpoint: str, accept_days: int = 30, files_per_trigger: int | None = None) -> None:
     """Keep running pay-in and payout totals per store id and transaction date."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -191,7 +196,7 @@ def run_drawer_totals(spark: SparkSession, root: str, target: str, checkpoint: s
     query.awaitTermination()
 
 
-def run_latest_punches(spark: SparkSession, root: str, target: str, checkpoint: str, files_per_trigger: int = 64) -> None:
+def run_latest_punches(spark: SparkSession, root: str, target: str, checkpoint: str, files_per_trigger: int | None = None) -> None:
     """Keep the current version of every punch in a stateful streaming aggregate.
 
     State is one row per punch key in the checkpoint; each micro-batch

@@ -1,15 +1,30 @@
 """Jobs whose work and memory must not grow faster than their tables; all rows are made up for the tests."""
 
 import datetime as dt
+import os
 from itertools import combinations
 
 from tallyspark.operators import attribution as A
 from tallyspark.operators import diff as D
 from tallyspark.sources.pos import ledger_window
+from tallyspark.sources.tables import POS_SCHEMAS
+from tallyspark.streaming import incremental
 
 DAY = dt.date(2026, 3, 1)
 
 
+def test_a_stream_run_restates_each_date_once_however_many_files_arrived(spark, scratch_dir):
+    rows = [
+        (DAY, i, "1", str(i), "2026-03-01 10:00:00", "2026-03-01 10:00:00", "Payins", "Inserted", "1.50") for i in range(70)
+    ]
+    folder = f"{scratch_dir}/in/pos_drawer"
+    table = spark.createDataFrame(rows, POS_SCHEMAS["pos_drawer"]).repartition(70, "line_no")
+    table.write.option("maxRecordsPerFile", 1).partitionBy("snapshot_date").parquet(folder)
+    incremental.run_drawer_totals(spark, f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/checkpoint")
+    assert [f for f in os.listdir(f"{scratch_dir}/checkpoint/commits") if f.isdigit()] == ["0"]
+    assert [str(r.payin) for r in spark.read.parquet(f"{scratch_dir}/out").collect()] == ["105.00"]
+
+
 def test_equal_lines_collapse_in_the_sort_that_the_join_needs(spark):
     lines = spark.createDataFrame(
         [(DAY, 5, "1", "7", "1", 2), (DAY, 3, "1", "7", "1", 2), (DAY, 4, "1", "7", None, 2), (DAY, 6, "1", "7", None, 2)],

@@ -36,6 +36,20 @@ def word_hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+_BYTES = mix(np.arange(1, 257, dtype=np.uint64))
+_BLANK = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
+
+
+def hashed_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and 64-bit hash of every word in ``data``, UTF-8 bytes that end in white space."""
+    blank = np.concatenate(([True], _BLANK[data]))
+    edges = np.flatnonzero(blank[1:] != blank[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTES[data] * _power_table(_BASE, len(data))[: len(data)], out=sums[1:])
+    return starts, mix((sums[ends] - sums[starts]) * _power_table(_INVERSE, len(data))[starts])
+
+
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """A 64-bit hash of every ``size`` consecutive words; empty for shorter texts."""
     n = len(hashes) - size + 1

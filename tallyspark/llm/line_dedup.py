@@ -8,7 +8,7 @@ more with it.  The join leaves out only pairs that cannot be similar enough:
   similar lines share one of their first few words.  Rarity comes from word
   counts over the whole corpus, kept in ``2 ** COUNTER_BITS`` shared counters.
 * Length and positional filters bound the overlap by the lines' sizes and the
-  places of the shared word; a 64-bit parity signature bounds it as well.
+  places of the shared word; a 128-bit parity signature bounds it as well.
 * Each line needs one similar earlier line only.  Of its nearest ``NEAREST``
   candidates under each word, the one with the closest signature is verified
   first; the others, and then those further away, only for undecided lines.
@@ -27,41 +27,81 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm.arrow import lists, utf8
-from tallyspark.llm.hashing import mix, word_hashes
+from tallyspark.llm.hashing import hashed_words, mix
 from tallyspark.llm.staging import stage
 
 SIMILARITY = 0.8
 COUNTER_BITS = 18
 NEAREST = 2
 _GROUP_ROWS = 200_000
-_CHUNK_WORDS = 1 << 19
+_PIECE_BYTES = 1 << 18
+_WORD_BITS = 42
 
 
-def _lines(text: bytes) -> Iterator[tuple[int, set[bytes]]]:
-    """Place and different words of each line that is not blank."""
-    for place, line in enumerate(text.split(b"\n")):
-        words = set(line.split())
-        if words:
-            yield place, words
+def _pieces(texts: Iterator[bytes]) -> Iterator[tuple[int, int, bytes]]:
+    """Row, number of the first line and bytes of every text; long ones are cut between lines."""
+    for row, text in enumerate(texts):
+        start = line = 0
+        while len(text) - start > _PIECE_BYTES:
+            cut = text.find(b"\n", start + _PIECE_BYTES // 2)
+            if cut < 0:
+                break
+            yield row, line, text[start:cut]
+            line += text.count(b"\n", start, cut) + 1
+            start = cut + 1
+        yield row, line, text[start:] if start else text
+
+
+def _line_words(texts: Iterator[bytes], ranks: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, ...]]:
+    """Row, place and number of different words of each line that is not blank, and the words of all these lines.
+
+    Words are 42-bit hashes in ascending order within a line.  The upper
+    ``COUNTER_BITS`` are the word's counter, or the counter's rank in ``ranks``.
+    """
+    held: list[tuple[int, int, bytes]] = []
+    size = 0
+    for piece in _pieces(texts):
+        held.append(piece)
+        size += len(piece[2]) + 1
+        if size >= _PIECE_BYTES:
+            yield _hashed_lines(held, ranks)
+            held, size = [], 0
+    if held:
+        yield _hashed_lines(held, ranks)
+
+
+def _hashed_lines(pieces: list[tuple[int, int, bytes]], ranks: np.ndarray | None) -> tuple[np.ndarray, ...]:
+    rows, firsts, parts = zip(*pieces)
+    data = np.frombuffer(b"\n".join(parts) + b"\n", np.uint8)
+    starts, hashes = hashed_words(data)
+    if ranks is not None:
+        hashes = ranks[_counter(hashes)] << np.uint64(64 - COUNTER_BITS) | hashes & np.uint64((1 << 64 - COUNTER_BITS) - 1)
+    ends = np.flatnonzero(data == 10)
+    # A piece has fewer than 2 ** 22 lines, so a line's number and a word fit into one integer to sort by.
+    both = np.searchsorted(ends, starts).astype(np.uint64) << np.uint64(_WORD_BITS) | hashes >> np.uint64(64 - _WORD_BITS)
+    both.sort()
+    both = both[np.append(True, both[1:] != both[:-1])[: len(both)]]
+    line = (both >> np.uint64(_WORD_BITS)).astype(np.int64)
+    at = np.flatnonzero(np.append(True, line[1:] != line[:-1])[: len(line)])
+    sizes, line = np.diff(np.append(at, len(line))), line[at]
+    begins = np.cumsum([0] + [len(part) + 1 for part in parts[:-1]])
+    first_line = np.searchsorted(ends, begins)
+    piece = np.searchsorted(first_line, line, "right") - 1
+    return np.array(rows)[piece], np.array(firsts)[piece] + line - first_line[piece], sizes, both & np.uint64((1 << _WORD_BITS) - 1)
 
 
 def _counter(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
 
 
-def _shared_counters(texts: DataFrame) -> np.ndarray:
-    """Corpus-wide word counts; a few rare words share each counter."""
+def _counter_ranks(texts: DataFrame) -> np.ndarray:
+    """The rank of each counter by the number of lines that hold its words; a few rare words share each counter."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNTER_BITS, np.int64)
-        words: list[bytes] = []
         for batch in batches:
-            for text in utf8(batch.column("text")):
-                words += text.split()
-                if len(words) >= _CHUNK_WORDS:
-                    total += np.bincount(_counter(word_hashes(words)), minlength=len(total))
-                    words = []
-        total += np.bincount(_counter(word_hashes(words)), minlength=len(total))
+            for *_, words in _line_words(utf8(batch.column("text"))):
+                total += np.bincount((words >> np.uint64(_WORD_BITS - COUNTER_BITS)).astype(np.int64), minlength=len(total))
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["counter", "n"])
 
@@ -70,53 +110,45 @@ def _shared_counters(texts: DataFrame) -> np.ndarray:
     # At most one row per counter reaches the driver.
     held = counts.toPandas()
     table[held["counter"].to_numpy(np.int64)] = held["n"].to_numpy(np.int64)
-    return table
+    ranks = np.empty(len(table), np.uint64)
+    ranks[np.argsort(table, kind="stable")] = np.arange(len(table), dtype=np.uint64)
+    return ranks
 
 
-def _signatures(texts: DataFrame, counters: np.ndarray) -> DataFrame:
+def _signatures(texts: DataFrame, ranks: np.ndarray) -> DataFrame:
     """One row per line: its set's hash and size, its rarest words and its parity signature."""
-    shared = texts.sparkSession.sparkContext.broadcast(np.minimum(counters, (1 << 31) - 1).astype(np.uint64))
-
-    def signed(batch: pa.RecordBatch, rows: list[int], places: list[int], sizes: list[int], words: list[bytes]) -> pa.RecordBatch:
-        hashes, size = word_hashes(words), np.array(sizes, np.int64)
-        starts = np.cumsum(size) - size
-        keep = size - np.ceil(SIMILARITY * size - 1e-9).astype(np.int64) + 1
-        short = hashes >> np.uint64(33)
-        rarity = shared.value[_counter(hashes)] << np.uint64(31) | short
-        order = np.lexsort((rarity, np.repeat(np.arange(len(size)), size)))
-        prefix = short[order][np.arange(len(order)) - np.repeat(starts, size) < np.repeat(keep, size)]
-        at = pa.array(rows, pa.int64())
-        return pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").take(at), batch.column("text_key").take(at), pa.array(places, pa.int32()), pa.array(size, pa.int32()),
-             pa.array(np.add.reduceat(mix(hashes), starts).view(np.int64)),
-             pa.array(np.bitwise_xor.reduceat(np.uint64(1) << (hashes & np.uint64(63)), starts).view(np.int64)),
-             lists(np.append(0, np.cumsum(keep)), pa.array(prefix.astype(np.int32)))],
-            ["doc_id", "text_key", "line", "size", "content", "parity", "prefix"],
-        )
+    shared = texts.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, places, sizes, flat = [], [], [], []
-            for row, text in enumerate(utf8(batch.column("text"))):
-                for place, words in _lines(text):
-                    rows.append(row)
-                    places.append(place)
-                    sizes.append(len(words))
-                    flat.extend(words)
-                    if len(flat) >= _CHUNK_WORDS:
-                        yield signed(batch, rows, places, sizes, flat)
-                        rows, places, sizes, flat = [], [], [], []
-            if rows:
-                yield signed(batch, rows, places, sizes, flat)
-
-    return texts.mapInArrow(run, "doc_id bigint, text_key bigint, line int, size int, content bigint, parity bigint, prefix array<int>")
+            for rows, places, size, words in _line_words(utf8(batch.column("text")), shared.value):
+                if not len(rows):
+                    continue
+                starts = np.cumsum(size) - size
+                keep = size - np.ceil(SIMILARITY * size - 1e-9).astype(np.int64) + 1
+                prefix = words[np.arange(len(words)) - np.repeat(starts, size) < np.repeat(keep, size)]
+                bit, upper = np.uint64(1) << (words & np.uint64(63)), (words & np.uint64(64)) != 0
+                at = pa.array(rows)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").take(at), batch.column("text_key").take(at), pa.array(places.astype(np.int32)),
+                     pa.array(size.astype(np.int32)), pa.array(np.add.reduceat(mix(words), starts).view(np.int64)),
+                     pa.array(np.bitwise_xor.reduceat(bit * ~upper, starts).view(np.int64)),
+                     pa.array(np.bitwise_xor.reduceat(bit * upper, starts).view(np.int64)),
+                     lists(np.append(0, np.cumsum(keep)), pa.array(prefix.astype(np.uint32).view(np.int32)))],
+                    ["doc_id", "text_key", "line", "size", "content", "parity", "parity_2", "prefix"],
+                )
+
+    return texts.mapInArrow(
+        run, "doc_id bigint, text_key bigint, line int, size int, content bigint, parity bigint, parity_2 bigint, prefix array<int>"
+    )
 
 
 def _pairs(nearest: int | None):
     """Candidate pairs under each word, at most ``nearest`` per line; ``more`` tells that some are left out."""
 
     def group(rows: list[np.ndarray]) -> pa.RecordBatch:
-        word, doc, line, size, place, parity, asks = rows
+        word, doc, line, size, place, parity, parity_2, asks = rows
+        rest = size - place
         held, left = [], np.zeros(len(word), np.int64)
         open_rows = np.flatnonzero(asks)
         lag = 1
@@ -124,14 +156,15 @@ def _pairs(nearest: int | None):
             open_rows = open_rows[open_rows >= lag]
             open_rows = open_rows[word[open_rows] == word[open_rows - lag]]
             x, y = open_rows, open_rows - lag
-            least = np.ceil(SIMILARITY / (1 + SIMILARITY) * (size[x] + size[y]) - 1e-9)
-            fits = np.minimum(size[x] - place[x], size[y] - place[y]) >= least
-            fits &= np.minimum(size[x], size[y]) >= SIMILARITY * np.maximum(size[x], size[y]) - 1e-9
-            apart = np.bitwise_count((parity[x] ^ parity[y]).view(np.uint64))
-            fits &= apart <= size[x] + size[y] - 2 * least
+            total = size[x] + size[y]
+            fits = np.minimum(rest[x], rest[y]) >= SIMILARITY / (1 + SIMILARITY) * total - 1e-9
+            x, y, total = x[fits], y[fits], total[fits]
+            least = np.ceil(SIMILARITY / (1 + SIMILARITY) * total - 1e-9)
+            apart = sum(np.bitwise_count((p[x] ^ p[y]).view(np.uint64)).astype(np.int32) for p in (parity, parity_2))
+            fits = (apart <= total - 2 * least) & (np.minimum(size[x], size[y]) >= SIMILARITY * np.maximum(size[x], size[y]) - 1e-9)
             x, y, apart = x[fits], y[fits], apart[fits]
             left[x] += 1
-            held.append((x, y, apart.astype(np.int32), left[x] == nearest if nearest else np.zeros(len(x), bool)))
+            held.append((x, y, apart, left[x] == nearest if nearest else np.zeros(len(x), bool)))
             if nearest:
                 open_rows = open_rows[left[open_rows] < nearest]
             lag += 1
@@ -160,24 +193,29 @@ def _pairs(nearest: int | None):
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        docs, places, sets = [], [], []
-        for doc_id, text, wanted in zip(batch.column("doc_id").to_pylist(), utf8(batch.column("text")), batch.column("lines").to_pylist()):
-            wanted = set(wanted)
-            for place, words in _lines(text):
-                if place in wanted:
-                    docs.append(doc_id)
-                    places.append(place)
-                    sets.append(np.sort((word_hashes(words) >> np.uint64(32)).astype(np.uint32)).tobytes())
-        yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(places, pa.int32()), pa.array(sets, pa.binary())], ["doc_id", "line", "words"])
+        wanted = batch.column("lines")
+        owner = np.repeat(np.arange(len(wanted)), wanted.value_lengths().to_numpy(zero_copy_only=False))
+        wanted = owner << 32 | wanted.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+        for rows, places, size, words in _line_words(utf8(batch.column("text"))):
+            chosen = np.isin(rows << 32 | places, wanted)
+            words = (words[np.repeat(chosen, size)] >> np.uint64(_WORD_BITS - 32)).astype(np.uint32)
+            offsets = np.append(0, np.cumsum(size[chosen] * 4)).astype(np.int32)
+            sets = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(words)])
+            docs = batch.column("doc_id").take(pa.array(rows[chosen]))
+            yield pa.RecordBatch.from_arrays([docs, pa.array(places[chosen].astype(np.int32)), sets], ["doc_id", "line", "words"])
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        near = []
-        for a, b in zip(batch.column("words"), batch.column("other_words")):
-            a, b = np.frombuffer(a.as_py(), np.uint32), np.frombuffer(b.as_py(), np.uint32)
-            both = len(np.intersect1d(a, b))
-            near.append(both >= SIMILARITY * (len(a) + len(b) - both) - 1e-9)
+        sizes, keyed = [], []
+        for name in ("words", "other_words"):
+            sets = batch.column(name).to_pylist()
+            sizes.append(np.fromiter(map(len, sets), np.int64, len(sets)) // 4)
+            keyed.append(np.repeat(np.arange(len(sets)), sizes[-1]) << 32 | np.frombuffer(b"".join(sets), np.uint32).astype(np.int64))
+        # Sorted together, a word of both lines of a pair stands twice.
+        words = np.sort(np.concatenate(keyed))
+        both = np.bincount(words[1:][words[1:] == words[:-1]] >> 32, minlength=batch.num_rows)
+        near = both >= SIMILARITY * (sizes[0] + sizes[1] - both) - 1e-9
         yield batch.select(["doc_id", "line"]).filter(pa.array(near, pa.bool_()))
 
 
@@ -201,19 +239,19 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     ``docs`` has a bigint ``doc_id`` and ``text``; ``text_key`` is ``xxhash64(text)``.
     """
     texts = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    lines = stage(_signatures(texts, _shared_counters(texts)), "lines")
+    lines = stage(_signatures(texts, _counter_ranks(texts)), "lines")
     first = lines.groupBy("content", "size").agg(
-        F.min(F.struct("doc_id", "line")).alias("first"), F.first("parity").alias("parity"), F.first("prefix").alias("prefix")
+        F.min(F.struct("doc_id", "line")).alias("first"), *[F.first(c).alias(c) for c in ("parity", "parity_2", "prefix")]
     )
-    first = stage(first.select("content", "size", "first.*", "parity", "prefix"), "first-lines")
+    first = stage(first.select("content", "size", "first.*", "parity", "parity_2", "prefix"), "first-lines")
 
     # A set of n words shares at most n of n + 1 words with a different one of its size or more.
     comparable = first.where(F.col("size") >= SIMILARITY / (1 - SIMILARITY) - 1e-9)
-    columns = ["word", "doc_id", "line", "size", "place", "parity", "asks"]
+    columns = ["word", "doc_id", "line", "size", "place", "parity", "parity_2", "asks"]
     pair_type = "doc_id bigint, line int, other_doc bigint, other_line int, apart int, more boolean"
 
     def entries(lines: DataFrame) -> DataFrame:
-        return lines.select(F.posexplode("prefix").alias("place", "word"), "doc_id", "line", "size", "parity", "asks")
+        return lines.select(F.posexplode("prefix").alias("place", "word"), "doc_id", "line", "size", "parity", "parity_2", "asks")
 
     def candidates(entries: DataFrame, nearest: int | None) -> DataFrame:
         dealt = entries.repartition("word").sortWithinPartitions("word", "doc_id", "line").select(columns)
